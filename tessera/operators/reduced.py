@@ -71,7 +71,7 @@ def day_array_step(prev: DataFrame | None, today: DataFrame, keys: list[str],
 def _prev_schema(staged_schema: T.StructType, keys: list[str], arrays: dict[str, str],
                  element_type: str) -> T.StructType:
     by_name = {f.name: f for f in staged_schema.fields}
-    elem = T._parse_datatype_string(element_type)
+    elem = {"bigint": T.LongType(), "double": T.DoubleType()}[element_type]
     return T.StructType([by_name[k] for k in keys]
                         + [T.StructField(a, T.ArrayType(elem)) for a in arrays])
 

@@ -23,11 +23,15 @@ SPAN_END = dt.date(2023, 2, 28)
 # The first day reported by the daily active counts.
 SPAN_START = dt.date(2023, 1, 1)
 
-# Active-key definitions of the three date-list tables.
-USER_KEYS = {"user_id": id_text("user_id")}
+# Active-key definitions of the date-list tables: output name -> source.
 HOST_KEYS = {"host": "host"}
 
 
+def user_keys() -> dict:
+    """The user key: the id written as decimal digits."""
+    return {"user_id": id_text("user_id")}
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_events")
 
@@ -68,7 +72,7 @@ def event_day_range(spark: SparkSession, root: str) -> DataFrame:
 
 def user_daily_active(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (user, event date) pairs over the identified hits."""
-    return activity.daily_active(_events(spark, root), USER_KEYS)
+    return activity.daily_active(_events(spark, root), user_keys())
 
 
 # ---------------------------------------------------------------- date lists
@@ -86,7 +90,7 @@ def _load_datelist_table(spark: SparkSession, active: DataFrame, name: str, keys
 def users_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END) -> DataFrame:
     """Build users_cumulated one day at a time from the earliest event day
     and return the snapshot of ``through``."""
-    active = activity.daily_active(_events(spark, root), USER_KEYS)
+    active = activity.daily_active(_events(spark, root), user_keys())
     table = _load_datelist_table(spark, active, "users_cumulated", ["user_id"],
                                  "dates_active", through)
     return snapshot_at(spark, table, "date", through, kind=dt.date) \
@@ -136,10 +140,16 @@ def hosts_advance_one_day(spark: SparkSession, root: str,
 
 def users_snapshot(spark: SparkSession, root: str, as_of: dt.date = SPAN_END) -> DataFrame:
     """users_cumulated as of ``as_of`` in closed form."""
-    active = activity.daily_active(_events(spark, root), USER_KEYS)
+    active = activity.daily_active(_events(spark, root), user_keys())
     return activity.datelist_snapshot(active, ["user_id"], "dates_active", as_of)
 
 
+def hosts_snapshot(spark: SparkSession, root: str, as_of: dt.date = SPAN_END) -> DataFrame:
+    """hosts_cumulated as of ``as_of`` in closed form."""
+    active = activity.daily_active(_events(spark, root), HOST_KEYS)
+    return activity.datelist_snapshot(active, ["host"], "host_activity_datelist", as_of)
+
+
 def user_devices_snapshot(spark: SparkSession, root: str, as_of: dt.date = SPAN_END
                           ) -> DataFrame:
     """user_devices_cumulated as of ``as_of`` in closed form."""
@@ -199,7 +209,7 @@ def daily_active_counts(spark: SparkSession, root: str, first: dt.date = SPAN_ST
     for is derived from that list in the JVM, so the only shuffles are the
     distinct (user, day) pairs and a per-day count with partial aggregation.
     """
-    pairs = activity.daily_active(_events(spark, root), USER_KEYS)
+    pairs = activity.daily_active(_events(spark, root), user_keys())
     per_user = pairs.groupBy("user_id").agg(F.collect_list("event_date").alias("dates"))
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
     start = F.greatest(F.array_min("dates"), lo)
@@ -211,11 +221,15 @@ def daily_active_counts(spark: SparkSession, root: str, first: dt.date = SPAN_ST
         F.lit(None).cast("int"),
         lambda acc, a: F.when((a >= 0) & (acc.isNull() | (a < acc)), a).otherwise(acc))
     ages = days.select("metric_date", youngest.alias("age"))
-    return ages.groupBy("metric_date").agg(
+    counts = ages.groupBy("metric_date").agg(
         F.count_if(F.col("age") == 0).alias("dau"),
         F.count_if(F.col("age") <= 6).alias("wau"),
         F.count_if(F.col("age") <= 31).alias("mau"),
     )
+    calendar = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("metric_date"))
+    return calendar.join(counts, "metric_date", "left").select(
+        "metric_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                         for c in ("dau", "wau", "mau")])
 
 
 def browser_daily_active_users(spark: SparkSession, root: str) -> DataFrame:

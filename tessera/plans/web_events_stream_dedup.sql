@@ -1,0 +1,3 @@
+-- Every distinct page hit once, with its event day.
+SELECT DISTINCT url, referrer, user_id, device_id, host, event_time, CAST(event_time AS DATE) AS event_date
+FROM web_events
