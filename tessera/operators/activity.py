@@ -48,18 +48,25 @@ def datelist_step(prev: DataFrame | None, active: DataFrame, keys: list[str],
     ``active`` holds the distinct keys active on ``day``. New keys start
     with ``[day]``, active keys get ``day`` put first, idle keys keep their
     list. Every row moves to ``day``.
+
+    The previous snapshot and the day's keys go through one shuffle on the
+    key into a hash aggregation, with partial aggregation before it, rather
+    than a sort-merge join that shuffles and sorts both sides.
     """
-    today = active.select(*keys).distinct().withColumn("_active", F.lit(True))
     d = F.lit(day).cast("date")
-    if prev is None:
-        return today.select(*keys, F.array(d).alias(list_col), d.alias(date_col))
-    p = prev.select(*keys, list_col)
-    joined = p.join(today, keys, "full")
-    return joined.select(
+    dates = "array<date>"
+    today = active.select(*keys, F.lit(None).cast(dates).alias("_prev"),
+                          F.lit(True).alias("_active"))
+    rows = today
+    if prev is not None:
+        rows = prev.select(*keys, F.col(list_col).cast(dates).alias("_prev"),
+                           F.lit(False).alias("_active")).unionByName(today)
+    merged = rows.groupBy(*keys).agg(F.flatten(F.collect_list("_prev")).alias("_prev"),
+                                     F.max("_active").alias("_active"))
+    return merged.select(
         *keys,
-        F.when(F.col("_active"),
-               F.concat(F.array(d), F.coalesce(F.col(list_col), F.array().cast("array<date>"))))
-         .otherwise(F.col(list_col)).alias(list_col),
+        F.when(F.col("_active"), F.concat(F.array(d), F.col("_prev")))
+         .otherwise(F.col("_prev")).alias(list_col),
         d.alias(date_col),
     )
 
@@ -79,8 +86,10 @@ def datelist_snapshot(active: DataFrame, keys: list[str], list_col: str,
 
 def stage_daily(active: DataFrame, path: str) -> None:
     """Store active (keys..., event_date) pairs partitioned by event date,
-    so that each daily step reads only its own day."""
-    active.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    so that each daily step reads only its own day. Rows are clustered by
+    day first, so each day is written by few tasks into few files."""
+    (active.repartition("event_date").write.mode("overwrite")
+     .partitionBy("event_date").parquet(path))
 
 
 def _staged_schema(spark: SparkSession, staged_path: str) -> T.StructType:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.storage import latest_period, read_partition, write_partition
+from tessera.operators.storage import append_snapshot, latest_period, read_partition
 
 
 def daily_metrics(events: DataFrame, keys: dict[str, Column | str], visitor: str = "user_id",
@@ -96,7 +96,11 @@ def load_day_arrays(spark: SparkSession, today: DataFrame, table_path: str, keys
         stored_len = prev.agg(F.max(F.size(next(iter(arrays))))).first()[0]
     length = max(day.day, stored_len or 0)
     step = day_array_step(prev, today, keys, arrays, day, length, month_col, element_type)
-    write_partition(step, table_path, parts)
+    for name, value in (slice_parts or {}).items():
+        step = step.withColumn(name, F.lit(value))
+    # The month is read and rewritten by the same job, so the new files are
+    # staged and swapped in at commit by dynamic partition overwrite.
+    append_snapshot(step, table_path, list(parts))
     return length
 
 
