@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bitmap_string, datelist_bits, mask_any, window_mask
-from tessera.operators.storage import latest_period, read_partition, write_partition
+from tessera.operators.storage import (cluster_for_partitions, latest_period, read_partition,
+                                       write_partition)
 
 # Flag name -> (first age, last age) in days before the snapshot date.
 ACTIVITY_WINDOWS = {
@@ -87,8 +88,9 @@ def datelist_snapshot(active: DataFrame, keys: list[str], list_col: str,
 def stage_daily(active: DataFrame, path: str) -> None:
     """Store active (keys..., event_date) pairs partitioned by event date,
     so that each daily step reads only its own day. Rows are clustered by
-    day first, so each day is written by few tasks into few files."""
-    (active.repartition("event_date").write.mode("overwrite")
+    day first, so small days are written as few files."""
+    spread = [c for c in active.columns if c != "event_date"]
+    (cluster_for_partitions(active, "event_date", spread).write.mode("overwrite")
      .partitionBy("event_date").parquet(path))
 
 

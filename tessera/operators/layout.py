@@ -13,19 +13,27 @@ from pyspark.sql import functions as F
 MATCH_BUCKETS = 16
 
 
+def write_tasks(spark: SparkSession, buckets: int) -> int:
+    """Writer tasks for a bucketed table: the session's shuffle partition
+    count rounded up to a multiple of ``buckets``, so that writing is as
+    parallel as any other stage while each task still holds one bucket."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return buckets * max(1, -(-shuffle // buckets))
+
+
 def store_bucketed(df: DataFrame, name: str, location: str, key: str,
                    buckets: int = MATCH_BUCKETS, dedup: bool = True) -> DataFrame:
     """Store ``df`` as a table bucketed and sorted on ``key``; return it.
 
-    Rows are hash-partitioned on ``key`` into exactly ``buckets`` tasks with
-    the same hash the bucketed writer uses, so each task writes one bucket
-    file and exact repeats are dropped within that partitioning without a
-    second shuffle. Joins and aggregations on ``key`` over such tables need
+    Rows are hash-partitioned on ``key`` with the hash the bucketed writer
+    uses, into a multiple of ``buckets`` tasks, so each task holds exactly
+    one bucket and writes one file, and exact repeats are dropped within
+    that partitioning without a second shuffle. Joins and aggregations on ``key`` over such tables need
     no shuffle.
     """
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex[:10]}"
-    parts = df.repartition(buckets, key)
+    parts = df.repartition(write_tasks(spark, buckets), key)
     if dedup:
         parts = parts.dropDuplicates()
     (parts.write.bucketBy(buckets, key).sortBy(key)
@@ -73,7 +81,7 @@ def sort_layout_sizes(df: DataFrame, candidates: dict[str, list[str]], location:
     the smallest, ties by name).
     """
     spark = df.sparkSession
-    base = df.repartition(partitions, partition_key)
+    base = df.repartition(write_tasks(spark, partitions), partition_key)
     rows = []
     for name, cols in candidates.items():
         path = f"{location}/{uuid.uuid4().hex[:10]}"

@@ -136,3 +136,30 @@ def enum_violations(df: DataFrame, domains: dict[str, tuple] = ENUM_DOMAINS) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def constraint_violations(df: DataFrame, keys: list[str],
+                          domains: dict[str, tuple] | None = None) -> DataFrame:
+    """What a database with a primary key and enum types would reject:
+    repeated key values, key values with a NULL part and enum values
+    outside their domain, as (violation, key_value, n_rows).
+
+    Rows are counted per key value with map-side partial aggregation, so a
+    hot key costs one row per task before the shuffle.
+    """
+    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    dup = g.filter(F.col("n_rows") > 1).select(F.lit("duplicate").alias("violation"),
+                                               text.alias("key_value"), "n_rows")
+    nul = g.filter(any_null).select(F.lit("null_key").alias("violation"),
+                                    text.alias("key_value"), "n_rows")
+    out = dup.unionByName(nul)
+    enums = enum_violations(df, domains or ENUM_DOMAINS)
+    if enums is not None:
+        out = out.unionByName(enums.select(
+            F.concat(F.lit("enum:"), F.col("column")).alias("violation"),
+            F.coalesce(F.col("value"), F.lit("")).alias("key_value"), "n_rows"))
+    return out

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import first_of_month, id_text
 from tessera.operators import activity, reduced
-from tessera.operators.storage import new_location, read_stored, snapshot_at
+from tessera.operators.sketches import top_k_frequent
+from tessera.operators.storage import new_location, snapshot_at
 from tessera.sources import read_table
 
 # The last day the daily loads and activity snapshots run through.
@@ -460,14 +461,10 @@ def host_monthly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_urls_approx(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` most requested urls with their hit counts.
+    """The ``k`` most requested urls with approximate hit counts.
 
-    Counts are exact, so they meet any error bound: each task pre-counts
-    its urls before the shuffle and the top ``k`` is taken per partition
-    before the final merge, so nothing but ``k`` rows per partition
-    reaches the last stage.
+    Each task reports only its locally frequent urls, so the shuffle holds
+    a bounded number of rows per task rather than every distinct url; each
+    count errs by at most 0.05 % of all hits.
     """
-    counts = _events(spark, root).groupBy("url").agg(F.count(F.lit(1)).alias("est_hits"))
-    top = counts.orderBy(F.col("est_hits").desc(), F.col("url").asc()).limit(k)
-    w = Window.orderBy(F.col("est_hits").desc(), F.col("url").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "url", "est_hits")
+    return top_k_frequent(_events(spark, root), "url", k)

@@ -97,3 +97,24 @@ def test_top_urls_are_within_bound(spark, sf01):
     must = {u for u, c in counts.items() if c > twentieth + 0.002 * n}
     assert must <= {r.url for r in top}
     assert not math.isnan(n)
+
+
+def test_constraint_violations(spark):
+    from tessera.operators.schema import constraint_violations
+    df = spark.createDataFrame([("a", 1, "star"), ("a", 1, "good"), (None, 2, "great")],
+                               "actorid string, current_year int, quality_class string")
+    got = {(r.violation, r.key_value, r.n_rows) for r in
+           constraint_violations(df, ["actorid", "current_year"]).collect()}
+    assert got == {("duplicate", "a|1", 2), ("null_key", "|2", 1),
+                   ("enum:quality_class", "great", 1)}
+
+
+def test_upsert_inserts_replaces_and_keeps(spark):
+    from tessera.operators.storage import upsert
+    target = spark.createDataFrame([("h1", "2023-01-01", [1, 2], "x"), ("h2", "2023-01-01", [5], "y")],
+                                   "host string, month string, arr array<int>, note string")
+    updates = spark.createDataFrame([("h1", "2023-01-01", [1, 3]), ("h3", "2023-01-01", [7])],
+                                    "host string, month string, arr array<int>")
+    got = {(r.host, tuple(r.arr), r.note) for r in
+           upsert(target, updates, ["host", "month"], ["arr"]).collect()}
+    assert got == {("h1", (1, 3), "x"), ("h2", (5,), "y"), ("h3", (7,), None)}
