@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bitmap_string, datelist_bits, mask_any, window_mask
-from tessera.operators.storage import (cluster_for_partitions, latest_period, read_partition,
+from tessera.operators.storage import (all_present, cluster_for_partitions, latest_period, read_partition,
                                        write_partition)
 
 # Flag name -> (first age, last age) in days before the snapshot date.
@@ -39,7 +39,7 @@ def daily_active(events: DataFrame, keys: dict[str, Column | str],
     df = events.select(*cols, F.to_date(F.col(ts)).alias("event_date"))
     if day is not None:
         df = df.filter(F.col("event_date") == F.lit(day))
-    return df.dropna(subset=list(keys)).distinct()
+    return df.filter(all_present(list(keys))).distinct()
 
 
 def datelist_step(prev: DataFrame | None, active: DataFrame, keys: list[str],

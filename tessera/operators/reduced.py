@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.storage import append_snapshot, latest_period, read_partition
+from tessera.operators.storage import (all_present, append_snapshot, latest_period,
+                                       read_partition)
 
 
 def daily_metrics(events: DataFrame, keys: dict[str, Column | str], visitor: str = "user_id",
@@ -27,7 +28,7 @@ def daily_metrics(events: DataFrame, keys: dict[str, Column | str], visitor: str
     cols = [(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in keys.items()]
     df = events.select(*cols, F.col(visitor).alias("_visitor"),
                        F.to_date(F.col(ts)).alias("event_date"))
-    df = df.dropna(subset=list(keys))
+    df = df.filter(all_present(list(keys)))
     if drop_null_users:
         df = df.filter(F.col("_visitor").isNotNull())
     return (df.groupBy(*keys, "event_date")

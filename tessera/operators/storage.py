@@ -134,6 +134,14 @@ def write_partition(df: DataFrame, table: str, parts: dict) -> None:
     df.drop(*parts).write.mode("overwrite").parquet(partition_path(table, parts))
 
 
+def all_present(cols: list[str]) -> Column:
+    """True when none of ``cols`` is NULL; a filter Parquet scans accept."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def cluster_for_partitions(df: DataFrame, partition_col: str, spread_by: list[str]
                            ) -> DataFrame:
     """Cluster rows by output partition before a partitioned write.

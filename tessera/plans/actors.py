@@ -221,3 +221,14 @@ def actor_films_year_range(spark: SparkSession, root: str) -> DataFrame:
 def actor_films_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Actor-film pairs appearing more than once in the raw credits."""
     return duplicate_keys(read_table(spark, root, "actor_films"), ["actorid", "filmid"])
+
+
+def actor_films_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Re-scraped credits: (actorid, filmid) pairs whose rows disagree on
+    votes or rating, with the range of each."""
+    g = read_table(spark, root, "actor_films").groupBy("actorid", "filmid").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("votes").alias("min_votes"), F.max("votes").alias("max_votes"),
+        F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
+    return g.filter((F.col("min_votes") != F.col("max_votes"))
+                    | (F.col("min_rating") != F.col("max_rating")))

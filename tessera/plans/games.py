@@ -59,12 +59,14 @@ def game_details_orphans(spark: SparkSession, root: str) -> DataFrame:
 def build_game_facts(details: DataFrame, games: DataFrame) -> DataFrame:
     """The player-game fact table from raw box scores and games.
 
-    Details join games first; the join's partitioning on game_id also
-    serves the dedup window on (game_id, team_id, player_id), so the whole
-    build has one shuffle per input.
+    Box scores are deduplicated before the join: the keep-first window is
+    planned with a group limit on both sides of its shuffle, so the copies
+    of even a very hot key collapse map-side. The join on game_id then
+    drops details whose game is unknown; the survivor does not depend on
+    the order of the two steps.
     """
-    joined = details.join(games, "game_id", "inner")
-    kept = keep_first(joined, GRAIN, whole_row_order(details, GRAIN))
+    kept = keep_first(details, GRAIN, whole_row_order(details, GRAIN)) \
+        .join(games, "game_id", "inner")
     comment = F.col("comment")
 
     def flag(code: str):

@@ -175,3 +175,12 @@ def player_scd_incremental(spark: SparkSession, root: str, as_of: int = THROUGH)
                                     as_of_col="current_season")
     write_partition(advanced, table, {"current_season": as_of})
     return read_partition(spark, table, {"current_season": as_of}).select(*SCD_COLS)
+
+
+def player_class_as_of(spark: SparkSession, root: str, season: int = 2010,
+                       as_of: int = THROUGH) -> DataFrame:
+    """Each player's scoring class and activity in ``season``, read from
+    the type-2 history as of ``as_of``."""
+    return scd.version_at(players_history(spark, root, as_of), season, ["player_name"],
+                          ["scoring_class", "is_active"],
+                          start_col="start_season", end_col="end_season")

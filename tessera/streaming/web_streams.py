@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import id_text
-from tessera.operators.storage import new_location
+from tessera.operators.storage import new_location, read_stored
 from tessera.sources import stream_table
 from tessera.streaming.landing import (land_batch, landed, overwrite_partitions,
                                        run_available, touched_values)
@@ -135,10 +135,7 @@ def web_events_stream_dedup(spark: SparkSession, root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = batch.dropDuplicates(WEB_EVENT_COLUMNS)
-        try:
-            stored = s.read.parquet(table)
-        except Exception:
-            stored = None
+        stored = read_stored(s, table)
         if stored is not None:
             days = [r[0] for r in fresh.select("event_date").distinct().collect()]
             existing = stored.filter(F.col("event_date").isin(days))

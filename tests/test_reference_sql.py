@@ -119,3 +119,18 @@ def test_fact_job_matches_reference_sql(spark, name, tables):
     from tests.conftest import data_dir
     root = data_dir(tables)
     assert_matches_sql(FACT_JOBS[name](spark, root), root, reference_sql(name))
+
+
+EXTRA_JOBS = {
+    "user_session_daily_summary": web.user_session_daily_summary,
+    "player_class_as_of": players.player_class_as_of,
+    "actor_films_rating_drift": actors.actor_films_rating_drift,
+}
+
+
+@pytest.mark.parametrize("name", sorted(EXTRA_JOBS))
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_extra_job_matches_reference_sql(spark, name, tables):
+    from tests.conftest import data_dir
+    root = data_dir(tables)
+    assert_matches_sql(EXTRA_JOBS[name](spark, root), root, reference_sql(name))

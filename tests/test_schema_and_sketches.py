@@ -118,3 +118,17 @@ def test_upsert_inserts_replaces_and_keeps(spark):
     got = {(r.host, tuple(r.arr), r.note) for r in
            upsert(target, updates, ["host", "month"], ["arr"]).collect()}
     assert got == {("h1", (1, 3), "x"), ("h2", (5,), "y"), ("h3", (7,), None)}
+
+
+def test_weekly_visitor_sketches_meet_error_bounds(spark, sf01):
+    approx = web.host_weekly_visitors_approx(spark, sf01)
+    ev = spark.read.parquet(f"{sf01}/web_events.parquet").filter(
+        "host IS NOT NULL AND user_id IS NOT NULL")
+    week = F.date_trunc("week", F.to_date("event_time")).cast("date")
+    exact = ev.groupBy("host", week.alias("week")).agg(
+        F.count_distinct("user_id").alias("exact"), F.count(F.lit(1)).alias("exact_hits"))
+    rows = approx.join(exact, ["host", "week"]).collect()
+    assert len(rows) == approx.count() == exact.count()
+    assert all(r.hits == r.exact_hits for r in rows)
+    assert all(r.week.weekday() == 0 for r in rows)
+    _within([r.approx_visitors for r in rows], [r.exact for r in rows])
