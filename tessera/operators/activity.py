@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bitmap_string, datelist_bits, mask_any, window_mask
-from tessera.operators.storage import (all_present, cluster_for_partitions, latest_period, read_partition,
-                                       write_partition)
+from tessera.operators.storage import (all_present, cluster_for_partitions, earliest_period,
+                                       latest_period, read_partition, write_partition)
 
 # Flag name -> (first age, last age) in days before the snapshot date.
 ACTIVITY_WINDOWS = {
@@ -119,8 +119,7 @@ def load_datelists(spark: SparkSession, staged_path: str, table_path: str,
     last = latest_period(spark, table_path, date_col, dt.date)
     if last is None:
         if first is None:
-            first = (spark.read.parquet(staged_path)
-                     .agg(F.min("event_date")).first()[0])
+            first = earliest_period(spark, staged_path, "event_date", dt.date)
         day = first
     else:
         day = last + dt.timedelta(days=1)
@@ -159,7 +158,7 @@ def advance_datelist(spark: SparkSession, staged_path: str, table_path: str,
     Returns the day loaded."""
     last = latest_period(spark, table_path, date_col, dt.date)
     if last is None:
-        day = spark.read.parquet(staged_path).agg(F.min("event_date")).first()[0]
+        day = earliest_period(spark, staged_path, "event_date", dt.date)
     else:
         day = last + dt.timedelta(days=1)
     load_datelist_day(spark, staged_path, table_path, keys, list_col, day, date_col)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.storage import latest_period, read_partition, write_partition
+from tessera.operators.storage import (earliest_period, latest_period, read_partition,
+                                       write_partition)
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def load_cumulative(spark: SparkSession, staged_path: str, table_path: str, keys
     last = latest_period(spark, table_path, period_col, int)
     if last is None:
         if first is None:
-            first = spark.read.parquet(staged_path).agg(F.min(fact_period)).first()[0]
+            first = earliest_period(spark, staged_path, fact_period, int)
         period = first
     else:
         period = last + 1

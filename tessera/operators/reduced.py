@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.storage import (all_present, append_snapshot, latest_period,
+from tessera.operators.storage import (all_present, append_snapshot, earliest_period,
+                                       latest_period,
                                        read_partition)
 
 
@@ -133,7 +134,7 @@ def load_month_arrays(spark: SparkSession, staged_path: str, table_path: str, ke
     """
     last = last_loaded_day(spark, table_path, next(iter(arrays)), month_col, slice_parts)
     if last is None:
-        day = spark.read.parquet(staged_path).agg(F.min("event_date")).first()[0]
+        day = earliest_period(spark, staged_path, "event_date", dt.date)
     else:
         day = last + dt.timedelta(days=1)
     staged = spark.read.parquet(staged_path)

@@ -83,6 +83,12 @@ def latest_period(spark: SparkSession, path: str, period_col: str, kind: type =
     return periods[-1] if periods else None
 
 
+def earliest_period(spark: SparkSession, path: str, period_col: str, kind: type = int):
+    """The smallest stored period, or ``None`` for an empty table."""
+    periods = stored_periods(spark, path, period_col, kind)
+    return periods[0] if periods else None
+
+
 def append_snapshot(df: DataFrame, path: str, period_col: str | list[str]) -> None:
     """Store the periods present in ``df``, replacing only those periods.
 

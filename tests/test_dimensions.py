@@ -121,3 +121,20 @@ def test_player_hand_case(spark):
     assert got[("p1", 1998)] == ("star", 0)
     assert got[("p2", 1997)] == ("bad", 0)
     assert got[("p3", 1998)] == ("good", 0)
+
+
+def test_cumulative_load_resumes_after_a_stop(spark, odd):
+    from tessera.operators.cumulative import load_cumulative, stage_facts
+    from tessera.operators.storage import new_location, stored_periods
+    loc = new_location(spark, "test_actors")
+    staged, table = f"{loc}/staged", f"{loc}/table"
+    stage_facts(actors.actor_years(actors.credits(spark, odd)), staged, "year")
+    first = load_cumulative(spark, staged, table, ["actorid"], "year", "current_year", 1990,
+                            actors.ACTOR_RULES, actors.ACTOR_SNAPSHOT)
+    rest = load_cumulative(spark, staged, table, ["actorid"], "year", "current_year", 2021,
+                           actors.ACTOR_RULES, actors.ACTOR_SNAPSHOT)
+    assert first[-1] == 1990 and rest[0] == 1991 and rest[-1] == 2021
+    assert stored_periods(spark, table, "current_year") == list(range(first[0], 2022))
+    loaded = spark.read.parquet(table)
+    closed = actors.actor_snapshots(spark, odd).select(*loaded.columns)
+    assert loaded.exceptAll(closed).count() == 0 and closed.exceptAll(loaded).count() == 0

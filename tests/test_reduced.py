@@ -84,3 +84,29 @@ def test_sums_audit_rollup_and_unnest(spark):
     assert len(days) == 8
     assert {(d.host, d.metric_date.day, d.value) for d in days if d.value} == \
         {("h1", 1, 3), ("h1", 3, 1), ("h2", 3, 1)}
+
+
+def test_metric_load_leaves_other_metrics_alone(spark):
+    import datetime as dt
+    from tessera.operators.storage import new_location
+    loc = new_location(spark, "test_metrics")
+    staged, table = f"{loc}/staged", f"{loc}/table"
+    other = spark.createDataFrame([(7, dt.date(2023, 1, 1), "likes", [9.0, 9.0])],
+                                  "user_id int, month_start date, metric_name string, "
+                                  "metric_array array<double>")
+    other.write.partitionBy("month_start", "metric_name").parquet(table)
+    daily = spark.createDataFrame([(7, dt.date(2023, 1, 1), 2), (7, dt.date(2023, 1, 2), 1),
+                                   (8, dt.date(2023, 1, 2), 5)],
+                                  "user_id int, event_date date, hits bigint")
+    daily.write.partitionBy("event_date").parquet(staged)
+    loaded = reduced.load_month_arrays(spark, staged, table, ["user_id"], {"metric_array": "hits"},
+                                       dt.date(2023, 1, 2), "month_start",
+                                       {"metric_name": "site_hits"}, "double")
+    assert loaded == [dt.date(2023, 1, 1), dt.date(2023, 1, 2)]
+    again = reduced.load_month_arrays(spark, staged, table, ["user_id"], {"metric_array": "hits"},
+                                      dt.date(2023, 1, 2), "month_start",
+                                      {"metric_name": "site_hits"}, "double")
+    assert again == []
+    rows = {(r.user_id, r.metric_name): r.metric_array for r in spark.read.parquet(table).collect()}
+    assert rows == {(7, "likes"): [9.0, 9.0], (7, "site_hits"): [2.0, 1.0],
+                    (8, "site_hits"): [0.0, 5.0]}
