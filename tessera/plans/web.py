@@ -455,7 +455,9 @@ def host_weekly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct visitors per host and week (weeks start on
     Monday), merged from the daily sketches."""
     s = host_daily_visitor_sketches(spark, root)
-    merged = s.groupBy("host", F.date_trunc("week", "event_date").cast("date").alias("week")) \
+    d = F.col("event_date")
+    monday = F.date_sub(d, F.pmod(F.dayofweek(d) - 2, F.lit(7)))
+    merged = s.groupBy("host", monday.alias("week")) \
         .agg(F.hll_union_agg("visitor_sketch").alias("_sketch"), F.sum("hits").alias("hits"))
     return merged.select("host", "week", F.col("hits").cast("long"),
                          F.hll_sketch_estimate("_sketch").alias("approx_visitors"))
@@ -467,11 +469,10 @@ def user_session_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     from tessera.streaming.web_streams import sessionize
     hits = _events(spark, root).filter(F.col("user_id").isNotNull())
     s = sessionize(hits, "user_id", "event_time", distinct_col="host")
-    length = (F.unix_micros(F.col("session_end").cast("timestamp"))
-              - F.unix_micros(F.col("session_start").cast("timestamp"))) / 1e6
+    micros = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end"))
     return s.groupBy(F.to_date("session_start").alias("session_date")).agg(
         F.count(F.lit(1)).alias("n_sessions"),
-        F.avg(length).alias("avg_session_seconds"),
+        (F.avg(micros) / 1e6).alias("avg_session_seconds"),
         F.avg("n_events").alias("avg_hits"))
 
 

@@ -77,7 +77,10 @@ def host_hourly_hits_stream(spark: SparkSession, root: str,
     """Per host and clock hour of event time: hits (anonymous included) and
     distinct identified users, from the event stream."""
     loc = new_location(spark, "host_hourly_hits_stream")
-    window_start = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    t = F.col("event_time")
+    # Built from the local fields, so no session time zone is involved.
+    window_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
+                                        F.lit(0), F.lit(0))
     hits = (_hits(spark, root, max_files_per_trigger).filter(F.col("host").isNotNull())
             .select("host", window_start.alias("window_start"),
                     F.to_date("event_time").alias("event_date"), "user_id"))

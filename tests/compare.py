@@ -80,6 +80,32 @@ def _norm_rows(rows, map_cols: set[int]):
     return sorted(out, key=repr)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_rows(got: list, want: list) -> bool:
+    """Equal up to float rounding in the last places, which summation
+    order can change."""
+    if len(got) != len(want):
+        return False
+    g = sorted(got, key=lambda r: repr(_coarse(r)))
+    w = sorted(want, key=lambda r: repr(_coarse(r)))
+    return all(_close(a, b) for a, b in zip(g, w))
+
+
 def assert_matches_sql(df: DataFrame, root: str, sql: str) -> None:
     """The Spark result holds exactly the rows of ``sql``, as a multiset."""
     cols, expected = duckdb_rows(root, sql)
@@ -88,7 +114,7 @@ def assert_matches_sql(df: DataFrame, root: str, sql: str) -> None:
                 if df.schema[c].dataType.typeName() == "map"}
     got = _norm_rows(spark_rows(df, cols), map_cols)
     want = _norm_rows(expected, map_cols)
-    if got != want:
+    if got != want and not _close_rows(got, want):
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
