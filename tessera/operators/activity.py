@@ -181,7 +181,8 @@ def activity_flags(snapshot: DataFrame, list_col: str, date_col: str = "date",
 def datelist_map(snapshot: DataFrame, key: str, map_key: str, list_col: str,
                  out_col: str, date_col: str = "date") -> DataFrame:
     """One row per ``key``: a map from ``map_key`` to the distinct dates of
-    all that key's lists under it, newest first. NULL map keys are dropped.
+    all that key's lists under it, newest first. NULL map keys are dropped;
+    entries are in ascending key order.
 
     Partitioning once on ``key`` serves both aggregation levels.
     """
@@ -192,5 +193,6 @@ def datelist_map(snapshot: DataFrame, key: str, map_key: str, list_col: str,
                                    asc=False).alias("_dates"),
                       F.max(date_col).alias("_date")))
     return (per_entry.groupBy(key)
-            .agg(F.map_from_entries(F.collect_list(F.struct(map_key, "_dates"))).alias(out_col),
+            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(map_key, "_dates"))))
+                 .alias(out_col),
                  F.max("_date").alias(date_col)))

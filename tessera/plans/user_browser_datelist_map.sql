@@ -13,7 +13,7 @@ WITH reg AS (
   SELECT user_id, browser_type, list_sort(list(DISTINCT d), 'DESC') AS dates
   FROM pairs GROUP BY user_id, browser_type
 )
-SELECT user_id, map_from_entries(list({'key': browser_type, 'value': dates})) AS browser_dates,
+SELECT user_id, map_from_entries(list({'key': browser_type, 'value': dates} ORDER BY browser_type)) AS browser_dates,
        DATE '2023-02-28' AS date
 FROM per
 GROUP BY user_id
