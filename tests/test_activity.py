@@ -5,9 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Row
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators import activity
 from tessera.operators.storage import new_location, read_partition, stored_periods

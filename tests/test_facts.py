@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import clock_minutes
 from tessera.plans import games, matches
-from tests.conftest import data_dir
 
 
 def test_clock_minutes(spark):
