@@ -85,6 +85,32 @@ def datelist_snapshot(active: DataFrame, keys: list[str], list_col: str,
             .withColumn(date_col, F.lit(as_of).cast("date")))
 
 
+def datelist_backfill(active: DataFrame, keys: list[str], list_col: str, through: dt.date,
+                      date_col: str = "date") -> DataFrame:
+    """Every daily snapshot from each key's first active day through
+    ``through`` in one job, equal to loading the days one at a time.
+
+    Each key's active dates are gathered once (at most one per day); each
+    snapshot row keeps the dates up to its own day, newest first.
+    """
+    per_key = (active.filter(F.col("event_date") <= F.lit(through))
+               .groupBy(*keys)
+               .agg(F.sort_array(F.collect_set("event_date"), asc=False).alias("_dates")))
+    days = per_key.select(*keys, "_dates",
+                          F.explode(F.sequence(F.array_min("_dates"),
+                                               F.lit(through).cast("date"))).alias(date_col))
+    return days.select(*keys, F.filter("_dates", lambda d: d <= F.col(date_col)).alias(list_col),
+                       date_col)
+
+
+def store_backfill(snapshots: DataFrame, table_path: str, date_col: str = "date") -> None:
+    """Store backfilled snapshots, one partition per day."""
+    spread = [c for c in snapshots.columns if c != date_col and
+              not isinstance(snapshots.schema[c].dataType, T.ArrayType)]
+    (cluster_for_partitions(snapshots, date_col, spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(table_path))
+
+
 def stage_daily(active: DataFrame, path: str) -> None:
     """Store active (keys..., event_date) pairs partitioned by event date,
     so that each daily step reads only its own day. Rows are clustered by

@@ -125,15 +125,16 @@ def hosts_advance_one_day(spark: SparkSession, root: str,
                           ) -> DataFrame:
     """Advance hosts_cumulated by one day with no date given.
 
-    The table is first loaded through ``stored_through``; the job then
-    finds the latest stored snapshot itself and loads the next day.
+    The table is first seeded with every snapshot through
+    ``stored_through``, backfilled in one job; the job then finds the
+    latest stored snapshot itself and loads the next day from it.
     """
     active = activity.daily_active(_events(spark, root), HOST_KEYS)
     loc = new_location(spark, "hosts_cumulated")
     staged, table = f"{loc}/daily_active", f"{loc}/table"
     activity.stage_daily(active, staged)
-    activity.load_datelists(spark, staged, table, ["host"], "host_activity_datelist",
-                            stored_through)
+    activity.store_backfill(activity.datelist_backfill(active, ["host"], "host_activity_datelist",
+                                                       stored_through), table)
     day = activity.advance_datelist(spark, staged, table, ["host"], "host_activity_datelist")
     return snapshot_at(spark, table, "date", day, kind=dt.date) \
         .select("host", "host_activity_datelist", "date")

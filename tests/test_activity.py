@@ -114,3 +114,18 @@ def test_unsigned_ids_keep_all_digits(spark):
     import decimal
     df = spark.createDataFrame([(decimal.Decimal("18446744073709551615"),)], "x decimal(38,0)")
     assert df.select(id_text("x")).first()[0] == "18446744073709551615"
+
+
+def test_backfill_equals_the_daily_load(spark, odd):
+    from tessera.plans import web
+    active = activity.daily_active(spark.read.parquet(f"{odd}/web_events.parquet"), web.HOST_KEYS)
+    loc = new_location(spark, "test_hosts_backfill")
+    staged, stepped, filled = f"{loc}/staged", f"{loc}/stepped", f"{loc}/filled"
+    activity.stage_daily(active, staged)
+    through = dt.date(2023, 1, 10)
+    activity.load_datelists(spark, staged, stepped, ["host"], "l", through)
+    activity.store_backfill(activity.datelist_backfill(active, ["host"], "l", through), filled)
+    a = spark.read.parquet(stepped).select("host", "l", "date")
+    b = spark.read.parquet(filled).select("host", "l", "date")
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
