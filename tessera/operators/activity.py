@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bitmap_string, datelist_bits, mask_any, window_mask
-from tessera.operators.storage import (all_present, cluster_for_partitions, earliest_period,
-                                       latest_period, read_partition, write_partition)
+from tessera.operators.storage import (all_present, earliest_period, latest_period,
+                                       read_partition, write_partition)
 
 # Flag name -> (first age, last age) in days before the snapshot date.
 ACTIVITY_WINDOWS = {
@@ -105,19 +105,15 @@ def datelist_backfill(active: DataFrame, keys: list[str], list_col: str, through
 
 def store_backfill(snapshots: DataFrame, table_path: str, date_col: str = "date") -> None:
     """Store backfilled snapshots, one partition per day."""
-    spread = [c for c in snapshots.columns if c != date_col and
-              not isinstance(snapshots.schema[c].dataType, T.ArrayType)]
-    (cluster_for_partitions(snapshots, date_col, spread).write.mode("overwrite")
+    (snapshots.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(table_path))
 
 
 def stage_daily(active: DataFrame, path: str) -> None:
     """Store active (keys..., event_date) pairs partitioned by event date,
-    so that each daily step reads only its own day. Rows are clustered by
-    day first, so small days are written as few files."""
-    spread = [c for c in active.columns if c != "event_date"]
-    (cluster_for_partitions(active, "event_date", spread).write.mode("overwrite")
-     .partitionBy("event_date").parquet(path))
+    so that each daily step reads only its own day. The pairs come out of
+    a distinct, already hash-spread by key, so no task holds a whole day."""
+    active.write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def _staged_schema(spark: SparkSession, staged_path: str) -> T.StructType:

@@ -148,20 +148,6 @@ def all_present(cols: list[str]) -> Column:
     return cond
 
 
-def cluster_for_partitions(df: DataFrame, partition_col: str, spread_by: list[str]
-                           ) -> DataFrame:
-    """Cluster rows by output partition before a partitioned write.
-
-    Each partition value is spread over at most as many tasks as the
-    session's shuffle partitions, by a hash of ``spread_by``, so no single
-    task ever holds a whole large partition; adaptive execution coalesces
-    the small ones, so small data is written as few files per partition.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(n))
-    return df.repartition(F.col(partition_col), spread)
-
-
 def snapshot_at(spark: SparkSession, path: str, period_col: str, period=None,
                 where: Column | None = None, kind: type = int) -> DataFrame:
     """All rows of one stored period; the latest period by default.

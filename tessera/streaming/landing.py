@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.storage import cluster_for_partitions
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
@@ -30,10 +29,12 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
 def land_batch(batch: DataFrame, batch_id: int, path: str, partition_col: str) -> None:
     """Store a batch's rows under (partition_col, batch_id) partitions,
-    replacing any earlier output of the same batch id."""
-    spread = [c for c in batch.columns if c != partition_col]
-    (cluster_for_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                            partition_col, spread)
+    replacing any earlier output of the same batch id.
+
+    Batches here are aggregation outputs, already hash-spread by their
+    keys, so each day is written by many tasks when it is large and by
+    few after adaptive coalescing when it is small."""
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col, "batch_id").parquet(path))
 
