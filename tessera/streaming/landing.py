@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 
@@ -56,3 +58,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions present in ``df``; leave the others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's stored result, or an empty frame of ``schema`` when no
+    batch has written one yet (an input folder with no files so far)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

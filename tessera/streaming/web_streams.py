@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import id_text
 from tessera.operators.storage import new_location, read_stored
 from tessera.sources import stream_table
-from tessera.streaming.landing import (land_batch, landed, overwrite_partitions,
+from tessera.streaming.landing import (land_batch, landed, overwrite_partitions, read_result,
                                        run_available, touched_values)
 
 # Largest gap between two hits of one session.
@@ -39,7 +40,7 @@ def maintain_distinct_metrics(stream: DataFrame, groups: list[str], distinct_col
     every day the batch touched, the day's result is recomputed from all
     its landed partials and replaces that day in the result table. The
     day column ``day_col`` must be one of ``groups``. Returns the result
-    table's path.
+    table.
     """
     partials_path, result_path = f"{location}/partials", f"{location}/result"
 
@@ -56,7 +57,10 @@ def maintain_distinct_metrics(stream: DataFrame, groups: list[str], distinct_col
         overwrite_partitions(result, result_path, day_col)
 
     run_available(stream, process, f"{location}/checkpoint")
-    return result_path
+    schema = T.StructType([stream.schema[g] for g in groups]
+                          + [T.StructField("hits", T.LongType()),
+                             T.StructField("_distinct", T.LongType())])
+    return read_result(stream.sparkSession, result_path, schema)
 
 
 def host_daily_metrics_stream(spark: SparkSession, root: str,
@@ -68,7 +72,7 @@ def host_daily_metrics_stream(spark: SparkSession, root: str,
             .filter(F.col("host").isNotNull() & F.col("user_id").isNotNull())
             .select("host", F.to_date("event_time").alias("event_date"), "user_id"))
     result = maintain_distinct_metrics(hits, ["host", "event_date"], "user_id", "event_date", loc)
-    return spark.read.parquet(result).select(
+    return result.select(
         "host", "event_date", "hits", F.col("_distinct").alias("unique_visitors"))
 
 
@@ -86,7 +90,7 @@ def host_hourly_hits_stream(spark: SparkSession, root: str,
                     F.to_date("event_time").alias("event_date"), "user_id"))
     result = maintain_distinct_metrics(hits, ["host", "event_date", "window_start"], "user_id",
                                        "event_date", loc)
-    return spark.read.parquet(result).select(
+    return result.select(
         "host", "window_start", "hits", F.col("_distinct").alias("users"))
 
 
@@ -113,7 +117,10 @@ def hosts_cumulated_stream(spark: SparkSession, root: str,
     (state.writeStream.outputMode("complete").foreachBatch(publish)
      .option("checkpointLocation", f"{loc}/checkpoint").trigger(availableNow=True)
      .start().awaitTermination())
-    return spark.read.parquet(table)
+    schema = T.StructType([T.StructField("host", T.StringType()),
+                           T.StructField("host_activity_datelist", T.ArrayType(T.DateType())),
+                           T.StructField("last_date", T.DateType())])
+    return read_result(spark, table, schema)
 
 
 # ---------------------------------------------------------------- exact dedup
@@ -147,7 +154,7 @@ def web_events_stream_dedup(spark: SparkSession, root: str,
         fresh.write.mode("append").partitionBy("event_date").parquet(table)
 
     run_available(stream, process, f"{loc}/checkpoint")
-    return spark.read.parquet(table).select(*WEB_EVENT_COLUMNS, "event_date")
+    return read_result(spark, table, stream.schema).select(*WEB_EVENT_COLUMNS, "event_date")
 
 
 # ---------------------------------------------------------------- per-user results
@@ -169,7 +176,11 @@ def _land_user_hits(spark: SparkSession, root: str, name: str,
         land_batch(partial, batch_id, partials, "event_date")
 
     run_available(hits, process, f"{loc}/checkpoint")
-    return landed(spark, partials), loc
+    schema = T.StructType([hits.schema[c] for c in
+                           ("user_id", "event_date", "event_time", "host", "device_id")]
+                          + [T.StructField("n", T.LongType()),
+                             T.StructField("batch_id", T.LongType())])
+    return read_result(spark, partials, schema), loc
 
 
 def user_activity_stream(spark: SparkSession, root: str,

@@ -10,7 +10,7 @@ import pytest
 
 from tessera.plans import reference_sql, web
 from tessera.streaming import web_streams
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duckdb_rows
 from tests.conftest import data_dir
 
 
@@ -79,3 +79,15 @@ def test_sessions_split_on_gaps_above_thirty_minutes(spark):
     got = sorted((r.session_start, r.n_events) for r in s.collect())
     assert got == [(t0, 2), (t0 + dt.timedelta(minutes=61), 3),
                    (t0 + dt.timedelta(minutes=123), 1)]
+
+
+@pytest.mark.parametrize("job", ["host_daily_metrics_stream", "web_events_stream_dedup",
+                                 "hosts_cumulated_stream", "user_activity_stream",
+                                 "user_sessions_stream", "host_hourly_hits_stream"])
+def test_stream_over_an_empty_folder_gives_an_empty_result(spark, job):
+    root = tempfile.mkdtemp(prefix="tessera-empty-")
+    os.makedirs(os.path.join(root, "web_events.parquet"))
+    df = getattr(web_streams, job)(spark, root)
+    assert df.count() == 0
+    cols, _ = duckdb_rows(data_dir("odd"), reference_sql(job))
+    assert df.columns == cols
