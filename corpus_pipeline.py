@@ -7,20 +7,35 @@ storage, and returns those it keeps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, language
+from tessera.llm import bpe, byte_repeats, decontamination, language, near_duplicates
 from tessera.llm.texts import table, tokenizer_file
 from tessera.operators.storage import new_location
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; the rest goes."""
     return language.with_known_language(docs)
 
 
+def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.one_of_each_group(docs)
+
+
+def no_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the long strings that an earlier one has."""
+    return _recounted(byte_repeats.without_repeated_bytes(docs))
+
+
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items; largely copied documents go."""
-    return decontamination.remove_contamination(docs, table(spark, sf_dir, "benchmark"))
+    return _recounted(decontamination.remove_contamination(docs, table(spark, sf_dir, "benchmark")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +46,8 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", known_language),
+    ("near-duplicates", no_near_duplicates),
+    ("repeated-text", no_repeated_text),
     ("decontamination", no_benchmark_text),
     ("encoding", encoded),
 ]

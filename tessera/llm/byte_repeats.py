@@ -46,11 +46,12 @@ def anchors(text: bytes, size: int = WINDOW) -> Tokens:
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """doc_id, n_bytes, n_removed, spans and `kept`: the bytes outside repeated strings.
+    """`docs` with n_bytes, n_removed, spans and `kept`: the bytes outside repeated strings.
 
     Every byte goes that lies in a string of `size` bytes which also starts in a
     document with a smaller doc_id. What is left may cut a character, so `kept` is
-    binary. Null and empty texts have no bytes.
+    binary, as is `text` here. Null and empty texts have no bytes. Existing
+    columns of the new names are replaced.
     """
     found = repeated_spans(docs, anchors, size)
 
@@ -63,18 +64,30 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         return pa.array(out, pa.binary())
 
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
-    return found.select(
-        "doc_id",
-        F.col("n_tokens").alias("n_bytes"),
-        removed.alias("n_removed"),
-        "spans",
-        F.arrow_udf(cut, "binary")("text", "spans").alias("kept"),
-    )
+    kept = F.arrow_udf(cut, "binary")("text", "spans")
+    return found.withColumns({"n_bytes": F.col("n_tokens"), "n_removed": removed, "kept": kept}).drop("n_tokens")
+
+
+def without_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+    """`docs` with repeated strings cut out of the texts, in the same columns.
+
+    Parts of a character that a cut leaves go too, and so do documents of which
+    nothing but white space is left.
+    """
+    found = remove_repeated_bytes(docs, size)
+    cut = F.col("n_removed") > 0
+    text = F.when(cut, F.arrow_udf(_readable, "string")("kept")).otherwise(F.col("text").cast("string"))
+    left = found.withColumn("text", text).filter(~cut | F.col("text").rlike(r"\S"))
+    return left.select([F.col(f"`{c}`") for c in docs.columns])
+
+
+def _readable(kept: pa.Array) -> pa.Array:
+    return pa.array([b.decode(errors="ignore") for b in kept.to_pylist()], pa.string())
 
 
 def document_byte_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many bytes repeat an earlier document, and a digest of the others."""
-    return remove_repeated_bytes(table(spark, sf_dir, "documents")).select(
+    return remove_repeated_bytes(table(spark, sf_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
         "n_removed",

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.rolling import Parts, mix
 from tessera.llm.texts import slices
@@ -81,13 +82,17 @@ def _longs(x) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, tokenize: Callable[[bytes], Tokens], size: int) -> DataFrame:
-    """`doc_id`, `text`, `n_tokens` and `spans`: the tokens inside repeated windows.
+    """`docs` with binary `text`, `n_tokens` and `spans`: the tokens inside repeated windows.
 
     A window is repeated if it also starts in a document with a smaller
     doc_id. Spans are half-open and in order. Null texts have no tokens; rows
-    that share a doc_id are parts of one document.
+    that share a doc_id are parts of one document. Existing columns n_tokens and
+    spans are replaced.
     """
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    rest = docs.drop("doc_id", "text", "n_tokens", "spans")
+    others = F.struct(*[F.col(f"`{c}`") for c in rest.columns]) if rest.columns else F.lit(None).cast("int")
+    whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), others.alias("others"))
+    docs = whole.drop("others")
 
     def windows(text: bytes | None) -> _Windows | None:
         if not text or len(text) < size:
@@ -119,7 +124,7 @@ def repeated_spans(docs: DataFrame, tokenize: Callable[[bytes], Tokens], size: i
         for batch in batches:
             for part in slices(batch, 1):
                 counts, out = [], []
-                for text, repeated, contested, later in zip(*(c.to_pylist() for c in part.columns[1:]), strict=True):
+                for text, repeated, contested, later in zip(*(c.to_pylist() for c in part.columns[1:5]), strict=True):
                     counts.append(len(tokenize(text).values) if text else 0)
                     w = windows(text) if repeated or later else None
                     if w is None:
@@ -130,8 +135,8 @@ def repeated_spans(docs: DataFrame, tokenize: Callable[[bytes], Tokens], size: i
                         gone |= w.undecided(_longs(contested)) & np.isin(w.hashes(), _longs(later))
                     out.append(w.covered(gone))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(counts, pa.int64()), pa.array(out, _SPANS)],
-                    ["doc_id", "text", "n_tokens", "spans"],
+                    [*(part.column(i) for i in (0, 1, 5)), pa.array(counts, pa.int64()), pa.array(out, _SPANS)],
+                    ["doc_id", "text", "others", "n_tokens", "spans"],
                 )
 
     named = docs.mapInArrow(lambda b: rows(b, anchors), "doc_id bigint, key bigint, context bigint")
@@ -152,9 +157,12 @@ def repeated_spans(docs: DataFrame, tokenize: Callable[[bytes], Tokens], size: i
     undecided = flagged.mapInArrow(lambda b: rows(b, open_windows), "doc_id bigint, key bigint")
     later = undecided.withColumn("first", F.min("doc_id").over(name)).filter(repeated)
     later = later.groupBy("doc_id").agg(F.collect_list("key").alias("later"))
-    return flagged.join(later, "doc_id", "left").mapInArrow(
-        spans, "doc_id bigint, text binary, n_tokens bigint, spans array<struct<start:int,end:int>>"
-    )
+    last = whole.join(flags, "doc_id", "left").join(later, "doc_id", "left")
+    last = last.select("doc_id", "text", "repeated", "contested", "later", "others")
+    added = T.StructType.fromDDL("n_tokens bigint, spans array<struct<start:int,end:int>>")
+    kept = [last.schema[c] for c in ("doc_id", "text", "others")]
+    found = last.mapInArrow(spans, T.StructType([*kept, *added.fields]))
+    return found.select("doc_id", "text", *(["others.*"] if rest.columns else []), *added.names)
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
