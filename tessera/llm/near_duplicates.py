@@ -83,10 +83,10 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """`doc_id` and `group` for every document: the least doc_id that similar texts lead to.
 
-    docs: doc_id, text. Equal texts stand for one another. The members of a
-    bucket are compared in random chunks, and all with one random member. A
-    bucket of one chunk is then done. For larger ones that still hold several
-    groups, turns with new chunks follow until one links nothing. So pairs grow
+    docs: doc_id, text. Equal texts stand for one another. All members of a small
+    bucket are compared; those of a larger one with one random member. For larger
+    ones that still hold several groups, turns follow that also compare random
+    chunks of them, until a turn links nothing. So pairs grow
     in proportion to the documents, however large a bucket is. Texts
     without words are alike only if equal; null texts are in no group but their own.
     """
@@ -120,7 +120,9 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         chunk = F.pmod(F.xxhash64("first", F.lit(turn)), F.ceil(F.col("size") / CHUNK))
         at = at.join(led.drop("a", "b"), ["band", "key"]).withColumn("chunk", chunk)
         other = at.select("band", "key", "chunk", F.col("first").alias("v"), F.col("group").alias("other"))
-        within = at.join(other, ["band", "key", "chunk"]).filter("first < v AND group != other")
+        # most members of a large bucket join the leader's group first
+        chunked = at if turn else at.filter(F.col("size") <= CHUNK)
+        within = chunked.join(other, ["band", "key", "chunk"]).filter("first < v AND group != other")
         to_leader = at.filter("group != leader.group")
         ends = F.least("first", "leader.first").alias("u"), F.greatest("first", "leader.first").alias("v")
         pairs = within.select(F.col("first").alias("u"), "v").union(to_leader.select(*ends)).distinct()
@@ -130,7 +132,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             f"{folder}/links-{turn}"
         )
         found = spark.read.parquet(f"{folder}/links-{turn}").select("u", "v")
-        if found.isEmpty():
+        if found.isEmpty() and turn:
             break
         links = found if links is None else links.union(found)
         groups, turn = components(links), turn + 1
