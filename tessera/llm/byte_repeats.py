@@ -53,7 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     binary, as is `text` here. Null and empty texts have no bytes. Existing
     columns of the new names are replaced.
     """
-    found = repeated_spans(docs, anchors, size)
+    found = repeated_spans(docs, anchors, len, size)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []

@@ -81,10 +81,12 @@ def _longs(x) -> np.ndarray:
     return np.array([] if x is None else x, np.int64)
 
 
-def repeated_spans(docs: DataFrame, tokenize: Callable[[bytes], Tokens], size: int) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, tokenize: Callable[[bytes], Tokens], count: Callable[[bytes], int], size: int
+) -> DataFrame:
     """`docs` with binary `text`, `n_tokens` and `spans`: the tokens inside repeated windows.
 
-    A window is repeated if it also starts in a document with a smaller
+    `count` gives the number of tokens alone. A window is repeated if it also starts in a document with a smaller
     doc_id. Spans are half-open and in order. Null texts have no tokens; rows
     that share a doc_id are parts of one document. Existing columns n_tokens and
     spans are replaced.
@@ -125,7 +127,7 @@ def repeated_spans(docs: DataFrame, tokenize: Callable[[bytes], Tokens], size: i
             for part in slices(batch, 1):
                 counts, out = [], []
                 for text, repeated, contested, later in zip(*(c.to_pylist() for c in part.columns[1:5]), strict=True):
-                    counts.append(len(tokenize(text).values) if text else 0)
+                    counts.append(count(text) if text else 0)
                     w = windows(text) if repeated or later else None
                     if w is None:
                         out.append([])

@@ -83,7 +83,7 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     document with a smaller doc_id. `kept` joins the other words by one space.
     Null and empty texts have no words.
     """
-    found = repeated_spans(docs.select("doc_id", "text"), symbols, size)
+    found = repeated_spans(docs.select("doc_id", "text"), symbols, lambda text: len(text.split()), size)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
