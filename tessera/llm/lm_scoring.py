@@ -22,7 +22,8 @@ from tessera.operators.joins import broadcast_if_small
 from tessera.operators.storage import new_location
 
 ORDER = 2
-#: Added to every count, so that unseen n-grams have a probability too.
+#: Added to every background count, so that unseen n-grams have a probability too. The target
+#: gets its share by documents, which makes an unseen n-gram as likely in either model.
 SMOOTHING = 0.5
 
 
@@ -58,6 +59,7 @@ def score(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataFrame:
     """
     spark, path = docs.sparkSession, new_location(docs.sparkSession, "scores")
     chosen = target.select("doc_id", F.lit(True).alias("in_target")).distinct()
+    good_smoothing = SMOOTHING * max(1, chosen.count()) / max(1, docs.count())
     marked = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left")
     marked = marked.select(
         "doc_id", F.coalesce("in_target", F.lit(False)).alias("in_target"), F.col("text").cast("binary")
@@ -72,20 +74,23 @@ def score(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataFrame:
             "share": 1 / F.count("*").over(same),
         }
     )
-    log = lambda count: F.sum(F.col("n") * F.log(F.col(count) + SMOOTHING))
+    log = lambda count, added: F.sum(F.col("n") * F.log(F.col(count) + added))
     counted.groupBy("doc_id", "in_target").agg(
-        F.sum("n").alias("n"), log("good").alias("good"), log("everywhere").alias("everywhere"), F.sum("share").alias("share")
+        F.sum("n").alias("n"),
+        log("good", good_smoothing).alias("good"),
+        log("everywhere", SMOOTHING).alias("everywhere"),
+        F.sum("share").alias("share"),
     ).write.parquet(path)
     sums = spark.read.parquet(path)
     all_n, good_n, kinds = sums.agg(
         F.sum("n"), F.sum(F.when(F.col("in_target"), F.col("n"))), F.round(F.sum("share"))
     ).first()
-    size = lambda n: float(np.log((n or 0) + SMOOTHING * max(1.0, kinds or 0)))
+    size = lambda n, added: float(np.log((n or 0) + added * max(1.0, kinds or 0)))
     found = sums.select(
         "doc_id",
         F.col("n").alias("n_ngrams"),
-        (size(good_n) - F.col("good") / F.col("n")).alias("target_loss"),
-        (size(all_n) - F.col("everywhere") / F.col("n")).alias("background_loss"),
+        (size(good_n, good_smoothing) - F.col("good") / F.col("n")).alias("target_loss"),
+        (size(all_n, SMOOTHING) - F.col("everywhere") / F.col("n")).alias("background_loss"),
     ).withColumn("score", F.col("background_loss") - F.col("target_loss"))
     ids = docs.select("doc_id").distinct()
     return ids.join(found, "doc_id", "left").fillna(0, ["n_ngrams"])

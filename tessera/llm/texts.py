@@ -51,7 +51,8 @@ def append_columns(
                 arrays = [*part.columns, *compute(part.column(at))]
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added.fields]))
+    # the input goes by position, since names may hold dots
+    return docs.toDF(*map(str, range(len(docs.columns)))).mapInArrow(run, T.StructType([*docs.schema.fields, *added.fields]))
 
 
 def slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
