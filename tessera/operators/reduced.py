@@ -163,19 +163,17 @@ def array_length_audit(df: DataFrame, array_col: str, by: list[str]) -> DataFram
 def sum_arrays(df: DataFrame, keys: list[str], arrays: dict[str, str]) -> DataFrame:
     """Element-wise sums of arrays per group; ``arrays`` maps input to output.
 
-    Each element is exploded with its position and summed per (group,
-    position) with map-side partial aggregation, then the positions are
-    gathered back in order. All arrays of a group must have one length.
+    The arrays of a row are exploded together, summed per group and position
+    with map-side partial aggregation, and gathered back in order. All arrays
+    of a group must have one length.
     """
-    out = None
-    for src, dst in arrays.items():
-        per_pos = (df.select(*keys, F.posexplode(src).alias("_pos", "_v"))
-                   .groupBy(*keys, "_pos").agg(F.sum("_v").alias("_s")))
-        summed = (per_pos.groupBy(*keys)
-                  .agg(F.array_sort(F.collect_list(F.struct("_pos", "_s"))).alias("_e"))
-                  .select(*keys, F.col("_e._s").alias(dst)))
-        out = summed if out is None else out.join(summed, keys, "full")
-    return out
+    together = F.arrays_zip(*[F.col(src).alias(dst) for src, dst in arrays.items()])
+    per_pos = (df.select(*keys, F.posexplode(together).alias("_pos", "_v"))
+               .groupBy(*keys, "_pos")
+               .agg(*[F.sum(F.col("_v")[dst]).alias(dst) for dst in arrays.values()]))
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", *arrays.values())))
+    return (per_pos.groupBy(*keys).agg(ordered.alias("_e"))
+            .select(*keys, *[F.col("_e")[dst].alias(dst) for dst in arrays.values()]))
 
 
 def unnest_days(df: DataFrame, keys: list[str], month_col: str, array_col: str,

@@ -2,62 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Share of a partition's rows above which a value is reported by it.
-HEAVY_HITTER_SUPPORT = 0.0005
-
-
-def local_heavy_hitters(df: DataFrame, col: str, support: float = HEAVY_HITTER_SUPPORT,
-                        keep_top: int = 20) -> DataFrame:
-    """Per input partition: the values holding more than ``support`` of the
-    partition's rows, and its ``keep_top`` most frequent values, each with
-    its count in that partition.
-
-    Counting runs on Arrow batches with pandas inside each task; only the
-    reported values leave the task, at most ``1 / support + keep_top`` per
-    partition, so the shuffle stays small however many distinct values the
-    column has.
-    """
-    value_type = df.schema[col].dataType
-    out_schema = T.StructType([T.StructField(col, value_type),
-                               T.StructField("local_count", T.LongType())])
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch[col].value_counts(dropna=False)
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None or rows == 0:
-            return
-        totals = totals.astype("int64").sort_values(ascending=False, kind="stable")
-        heavy = totals[totals > support * rows]
-        kept = pd.concat([heavy, totals.head(keep_top)])
-        kept = kept[~kept.index.duplicated()]
-        yield pd.DataFrame({col: kept.index, "local_count": kept.values})
 
-    return df.select(col).mapInPandas(count, out_schema)
+# Distinct values a frequency sketch follows at once.
+TRACKED_VALUES = 20_000
 
 
-def top_k_frequent(df: DataFrame, col: str, k: int, support: float = HEAVY_HITTER_SUPPORT,
+def top_k_frequent(df: DataFrame, col: str, k: int, tracked: int = TRACKED_VALUES,
                    count_col: str = "est_hits") -> DataFrame:
     """The ``k`` most frequent values of ``col`` with estimated counts.
 
-    Each estimate is the sum of the value's per-partition counts where it
-    was reported, a lower bound that misses at most ``support`` of the rows
-    in total: a value unreported by a partition holds at most that share
-    of it. Every value more frequent than the ``k``-th by more than twice
-    that error is therefore listed. Ranked by estimate, then value.
+    Spark's frequent-items sketch follows up to ``tracked`` values per task
+    and merges them, so the shuffle holds one sketch per task. Counts are
+    exact while there are fewer distinct values; beyond, an estimate errs
+    by a few times the number of rows over ``tracked``. Ranked by estimate.
     """
-    local = local_heavy_hitters(df, col, support, keep_top=k)
-    est = local.groupBy(col).agg(F.sum("local_count").cast("long").alias(count_col))
-    top = est.orderBy(F.col(count_col).desc(), F.col(col).asc()).limit(k)
-    w = Window.orderBy(F.col(count_col).desc(), F.col(col).asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), col, count_col)
+    found = df.agg(F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(tracked)})").alias("_top"))
+    ranked = F.array_sort("_top", lambda a, b: F.when(a["count"] != b["count"],
+                          F.signum(b["count"] - a["count"]).cast("int"))
+                          .when(a["item"] < b["item"], -1).when(a["item"] > b["item"], 1).otherwise(0))
+    return found.select(F.posexplode(ranked).alias("_at", "_e")).select(
+        (F.col("_at") + 1).alias("rank"), F.col("_e")["item"].alias(col),
+        F.col("_e")["count"].alias(count_col))

@@ -110,7 +110,7 @@ def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH) -
     stage_facts(actor_years(credits(spark, root)), staged, "year")
     load_cumulative(spark, staged, table, ["actorid"], "year", "current_year", through,
                     ACTOR_RULES, ACTOR_SNAPSHOT)
-    return spark.read.schema(ACTOR_SNAPSHOT.add("current_year", T.IntegerType())) \
+    return spark.read.schema(T.StructType([*ACTOR_SNAPSHOT, T.StructField("current_year", T.IntegerType())])) \
         .parquet(table)
 
 

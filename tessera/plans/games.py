@@ -101,9 +101,12 @@ def game_facts_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_facts_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows sharing a (game date, team, player) key."""
+    """Keys (game date, team, player) that several fact rows share or that have a null part."""
+    incomplete = F.lit(False)
+    for part in FACT_KEY:
+        incomplete |= F.col(part).isNull()
     return game_facts(spark, root).groupBy(*FACT_KEY) \
-        .agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+        .agg(F.count(F.lit(1)).alias("n_rows")).filter((F.col("n_rows") > 1) | incomplete)
 
 
 def _teams(spark: SparkSession, root: str) -> DataFrame:

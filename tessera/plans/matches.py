@@ -10,6 +10,8 @@ map lookup tables are broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,25 +33,45 @@ LAYOUT_CANDIDATES = {
 
 
 class MatchTables:
-    """The three match facts stored bucketed on match_id, plus the two
-    lookup tables, for one job run."""
+    """The three match facts and the two lookup tables, for one job run.
+
+    With ``stored``, each fact that the job uses is first stored bucketed on
+    match_id, which pays when several joins follow. A single report reads
+    the raw tables instead and writes nothing.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MATCH_BUCKETS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, buckets: int = MATCH_BUCKETS,
+                 stored: bool = True):
+        self.spark, self.root, self.buckets, self.stored = spark, root, buckets, stored
         self.location = new_location(spark, "match_facts")
-        self.details = store_bucketed(read_table(spark, root, "match_details"),
-                                      "match_details", f"{self.location}/match_details",
-                                      "match_id", buckets)
-        self.matches = store_bucketed(read_table(spark, root, "matches"), "matches",
-                                      f"{self.location}/matches", "match_id", buckets)
-        self.medal_rows = store_bucketed(read_table(spark, root, "medals_matches_players"),
-                                         "medals_matches_players",
-                                         f"{self.location}/medals_matches_players",
-                                         "match_id", buckets)
-        self.medals = broadcast_if_small(read_table(spark, root, "medals")
-                                         .select("medal_id", F.col("name").alias("medal_name")))
-        self.maps = broadcast_if_small(read_table(spark, root, "maps")
-                                       .select("map_id", F.col("name").alias("map_name")))
+
+    def _fact(self, name: str) -> DataFrame:
+        raw = read_table(self.spark, self.root, name)
+        if not self.stored:
+            return raw
+        return store_bucketed(raw, name, f"{self.location}/{name}", "match_id", self.buckets)
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return self._fact("match_details")
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        return self._fact("matches")
+
+    @cached_property
+    def medal_rows(self) -> DataFrame:
+        return self._fact("medals_matches_players")
+
+    @cached_property
+    def medals(self) -> DataFrame:
+        names = read_table(self.spark, self.root, "medals")
+        return broadcast_if_small(names.select("medal_id", F.col("name").alias("medal_name")))
+
+    @cached_property
+    def maps(self) -> DataFrame:
+        names = read_table(self.spark, self.root, "maps")
+        return broadcast_if_small(names.select("map_id", F.col("name").alias("map_name")))
 
     def known_details(self) -> DataFrame:
         """Player rows of matches present in matches (bucketed semi join)."""
@@ -130,25 +152,25 @@ def killing_spree_by_map(tables: MatchTables, medal: str = KILLING_SPREE) -> Dat
 
 def top_kills_per_game(spark: SparkSession, root: str) -> DataFrame:
     """The player with the highest mean kills per match."""
-    k = kills_by_player(MatchTables(spark, root))
+    k = kills_by_player(MatchTables(spark, root, stored=False))
     return _top(k, [F.col("avg_kills").desc(), F.col("player_gamertag").asc()])
 
 
 def top_playlist(spark: SparkSession, root: str) -> DataFrame:
     """The playlist with the most played matches."""
-    return _top(matches_by_playlist(MatchTables(spark, root)),
+    return _top(matches_by_playlist(MatchTables(spark, root, stored=False)),
                 [F.col("n_matches").desc(), F.col("playlist_id").asc()])
 
 
 def top_map(spark: SparkSession, root: str) -> DataFrame:
     """The map with the most played matches."""
-    return _top(matches_by_map(MatchTables(spark, root)),
+    return _top(matches_by_map(MatchTables(spark, root, stored=False)),
                 [F.col("n_matches").desc(), F.col("map_id").asc()])
 
 
 def top_map_for_killing_spree(spark: SparkSession, root: str) -> DataFrame:
     """The map on which the most Killing Spree medals were earned."""
-    return _top(killing_spree_by_map(MatchTables(spark, root)),
+    return _top(killing_spree_by_map(MatchTables(spark, root, stored=False)),
                 [F.col("n_medals").desc(), F.col("map_id").asc()])
 
 
@@ -188,12 +210,12 @@ def match_player_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def match_medals_named(spark: SparkSession, root: str) -> DataFrame:
     """Medal awards with medal name, map id and map name attached."""
-    return MatchTables(spark, root).named_medals()
+    return MatchTables(spark, root, stored=False).named_medals()
 
 
 def medal_totals_by_map(spark: SparkSession, root: str) -> DataFrame:
     """Total medals per map and medal type, with distinct player-matches."""
-    named = MatchTables(spark, root).named_medals().filter(F.col("map_name").isNotNull())
+    named = MatchTables(spark, root, stored=False).named_medals().filter(F.col("map_name").isNotNull())
     return named.groupBy("map_id", "medal_id").agg(
         F.first("map_name").alias("map_name"), F.first("medal_name").alias("medal_name"),
         F.sum("medal_count").cast("long").alias("total_count"),
@@ -207,7 +229,7 @@ def top_killers_by_playlist(spark: SparkSession, root: str, k: int = 3) -> DataF
     shuffle on playlist, so a dominant playlist sends only ``k`` rows per
     task across the network.
     """
-    t = MatchTables(spark, root)
+    t = MatchTables(spark, root, stored=False)
     d = (t.known_details().filter(F.col("player_total_kills").isNotNull())
          .join(t.matches.select("match_id", "playlist_id"), "match_id", "inner"))
     per = d.groupBy("playlist_id", "player_gamertag").agg(
@@ -222,7 +244,7 @@ def top_killers_by_playlist(spark: SparkSession, root: str, k: int = 3) -> DataF
 
 def playlist_map_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Played matches per playlist and map, with mean players per match."""
-    t = MatchTables(spark, root)
+    t = MatchTables(spark, root, stored=False)
     players = t.details.groupBy("match_id").agg(
         F.count_distinct("player_gamertag").alias("_players"))
     played = t.matches.select("match_id", "playlist_id", "map_id").join(players, "match_id",

@@ -88,7 +88,7 @@ def players_seasonal_load(spark: SparkSession, root: str, through: int = THROUGH
     stage_facts(season_facts(player_seasons(spark, root)), staged, "season")
     load_cumulative(spark, staged, table, ["player_name"], "season", "current_season",
                     through, PLAYER_RULES, PLAYER_SNAPSHOT)
-    return spark.read.schema(PLAYER_SNAPSHOT.add("current_season", T.IntegerType())) \
+    return spark.read.schema(T.StructType([*PLAYER_SNAPSHOT, T.StructField("current_season", T.IntegerType())])) \
         .parquet(table)
 
 

@@ -56,7 +56,7 @@ def device_active_pairs(spark: SparkSession, root: str) -> DataFrame:
     joined = daily.join(device_browsers(spark, root), "device_id", "inner")
     return joined.select(id_text("user_id").alias("user_id"),
                          id_text("device_id").alias("device_id"),
-                         "browser_type", "event_date").distinct()
+                         "browser_type", "event_date")
 
 
 # ---------------------------------------------------------------- ranges
@@ -416,7 +416,7 @@ def web_events_validation(spark: SparkSession, root: str, first: dt.date = SPAN_
     totals = rows.agg(*sums)
     long_form = totals.unpivot("_total", list(WEB_EVENT_ISSUES), "issue", "n_rows")
     return long_form.select("issue", "n_rows",
-                            (F.col("n_rows") / F.col("_total")).alias("share"))
+                            F.try_divide("n_rows", "_total").alias("share"))
 
 
 def device_registration_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -489,8 +489,7 @@ def host_monthly_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
 def top_urls_approx(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most requested urls with approximate hit counts.
 
-    Each task reports only its locally frequent urls, so the shuffle holds
-    a bounded number of rows per task rather than every distinct url; each
-    count errs by at most 0.05 % of all hits.
+    One frequency sketch per task goes through the shuffle rather than every
+    distinct url.
     """
     return top_k_frequent(_events(spark, root), "url", k)

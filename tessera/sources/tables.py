@@ -7,7 +7,6 @@ producing silently different results further down.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -150,15 +149,11 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read input table ``name`` under ``root`` as a stream of files.
 
-    A file stream source watches a folder. When ``{name}.parquet`` is a
-    folder of part files, that folder is watched and every new part file
-    is a new input. When it is a single file, ``root`` is watched with a
-    file-name filter, so only that table's file is picked up.
+    The table may be one file or a folder of part files, on any storage;
+    part files added later are new input. A file source only accepts folders
+    and patterns, so the name is given as a pattern that matches it alone.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(root, name)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

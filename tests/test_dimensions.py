@@ -138,3 +138,11 @@ def test_cumulative_load_resumes_after_a_stop(spark, odd):
     loaded = spark.read.parquet(table)
     closed = actors.actor_snapshots(spark, odd).select(*loaded.columns)
     assert loaded.exceptAll(closed).count() == 0 and closed.exceptAll(loaded).count() == 0
+
+
+def test_loads_leave_declared_schemas_alone(spark, sf001):
+    """A snapshot read after other loads has every column once."""
+    for _ in range(2):
+        latest = players.players_latest_snapshot(spark, sf001)
+    assert len(latest.columns) == len(set(latest.columns))
+    assert latest.columns.count("current_season") == 1

@@ -91,3 +91,15 @@ def test_stream_over_an_empty_folder_gives_an_empty_result(spark, job):
     assert df.count() == 0
     cols, _ = duckdb_rows(data_dir("odd"), reference_sql(job))
     assert df.columns == cols
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_uris(spark, sf001, tmp_path, as_folder):
+    """A stream finds its table by URI, be it one file or a folder of parts."""
+    root = sf001
+    if as_folder:
+        root = str(tmp_path)
+        events = spark.read.parquet(f"{sf001}/web_events.parquet")
+        events.repartition(3).write.parquet(f"{root}/web_events.parquet")
+    got = web_streams.hosts_cumulated_stream(spark, f"file://{root}")
+    assert got.count() == web_streams.hosts_cumulated_stream(spark, root).count() > 0
