@@ -68,11 +68,10 @@ def train(texts: list[str], labels: list[str], steps: int = 3_000, rate: float =
     """Fit a model by stochastic gradient descent; a fifth of the examples calibrates it."""
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
-    rows = []
-    for text in texts:
+    seen = np.empty((len(texts), _BUCKETS), np.float32)
+    for i, text in enumerate(texts):
         raw = np.frombuffer(text.encode(), np.uint8)
-        rows.append(profile(subwords(raw), 0, len(raw)))
-    seen = np.array(rows).reshape(-1, _BUCKETS)
+        seen[i] = profile(subwords(raw), 0, len(raw))
     rng = np.random.default_rng(7)
     order = rng.permutation(len(seen))
     aside, learn = order[: len(order) // 5], order[len(order) // 5 :]
@@ -108,7 +107,12 @@ def train_on(docs: DataFrame, allowed: Column | None = None) -> Model | None:
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     usable &= F.length("text") <= TRAINING_CHARACTERS
     rows = docs.filter(usable & (F.lit(True) if allowed is None else allowed)).select("text", "lang")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(TRAINING_DOCUMENTS).collect()
+    # the bound is found on hashes alone, so that only the sample's texts reach the driver
+    chosen = F.xxhash64("text")
+    least = rows.select(chosen.alias("h")).distinct().orderBy("h").limit(TRAINING_DOCUMENTS)
+    bound = least.agg(F.max("h")).first()[0]
+    sample = rows.filter(chosen <= bound).groupBy("text").agg(F.min("lang").alias("lang")).collect()
+    sample.sort(key=lambda r: r.text)
     return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
 
 
