@@ -99,7 +99,7 @@ class WordIds:
     kept for later texts; the store starts afresh beyond MOST_WORDS words.
     """
 
-    MOST_WORDS = 800_000
+    MOST_WORDS = 250_000
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode, self.known = encode, {}
