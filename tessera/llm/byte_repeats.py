@@ -1,4 +1,14 @@
-"""Removal of long byte strings that an earlier document has."""
+"""Removal of long byte strings that an earlier document has, by a difference cover.
+
+Only suffixes at some places of each period are sampled. The places are a
+difference cover: whatever the distance of two suffixes, a short common shift
+takes both to sampled ones. So two equal strings hold an equal sampled string
+in the same place, and sorting the sampled strings brings the two together.
+Neighbours in that order are compared with all that surrounds them; only the
+suffixes around the ends of repeated passages are then sorted themselves.
+Strings are named and ordered by hash, which needs no recursion on ranks,
+since no more than a fixed number of bytes counts.
+"""
 
 from __future__ import annotations
 
@@ -12,48 +22,27 @@ from tessera.llm.rolling import BYTE_VALUES, Parts
 from tessera.llm.texts import table
 
 WINDOW = 50
-#: Each window is anchored at the first of its strings of ANCHOR bytes with the least hash.
-ANCHOR = 16
-#: Strings are ordered by the upper bits of their hashes and then by place, in stretches of this size.
-_STRETCH = 1 << 22
-
-
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every `width` consecutive values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def anchors(text: bytes, size: int = WINDOW) -> Tokens:
-    """The bytes of a text, and for each string that anchors windows what these have in common."""
-    values = BYTE_VALUES[np.frombuffer(text, np.uint8)]
-    names, width = Parts(values).windows(ANCHOR), size - ANCHOR + 1
-    place, found = np.uint64(2 * _STRETCH - 1), []
-    for at in range(0, len(names) - width + 1, _STRETCH):
-        part = names[at : at + _STRETCH + width - 1]
-        least = _least(part & ~place | np.arange(len(part), dtype=np.uint64), width)
-        found.append((least & place).astype(np.int64) + at)
-    if not found:
-        return Tokens(values, *[np.zeros(0, np.int64)] * 2, names[:0])
-    of = np.concatenate(found)
-    first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-    last = np.r_[first[1:], len(of)] - 1
-    return Tokens(values, last, first + size, names[of[first]])
-
-
-def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+#: Every distance modulo PERIOD is the difference of two of these places.
+PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
+
+
+def sampled_strings(text: bytes) -> Tokens:
+    """The bytes of a text and its sampled strings, one for each sampled suffix."""
+    values, width = BYTE_VALUES[np.frombuffer(text, np.uint8)], WINDOW - PERIOD + 1
+    names = Parts(values).windows(width)
+    at = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[np.arange(len(names)) % PERIOD])
+    return Tokens(values, at, at + width, names[at])
+
+
+def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """`docs` with n_bytes, n_removed, spans and `kept`: the bytes outside repeated strings.
 
-    Every byte goes that lies in a string of `size` bytes which also starts in a
+    Every byte goes that lies in a string of WINDOW bytes which also starts in a
     document with a smaller doc_id. What is left may cut a character, so `kept` is
     binary, as is `text` here. Null and empty texts have no bytes. Existing
     columns of the new names are replaced.
     """
-    found = repeated_spans(docs, anchors, len, size)
+    found = repeated_spans(docs, sampled_strings, len, WINDOW, aligned=False)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
@@ -68,13 +57,13 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     return found.withColumns({"n_bytes": F.col("n_tokens"), "n_removed": removed, "kept": kept}).drop("n_tokens")
 
 
-def without_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """`docs` with repeated strings cut out of the texts, in the same columns.
 
     Parts of a character that a cut leaves go too, and so do documents of which
     nothing but white space is left.
     """
-    found = remove_repeated_bytes(docs, size)
+    found = remove_repeated_bytes(docs)
     cut = F.col("n_removed") > 0
     text = F.when(cut, F.arrow_udf(_readable, "string")("kept")).otherwise(F.col("text").cast("string"))
     left = found.withColumn("text", text).filter(~cut | F.col("text").rlike(r"\S"))

@@ -1,15 +1,17 @@
 """Long passages that a document repeats from another one, found exactly.
 
 A window is a run of `size` consecutive tokens of one document. An anchor has
-a name that depends on nothing but the tokens from its start to its end. So
-equal windows hold equal anchors, and they are placed so that every window
-holds one. The context of an anchor is all windows that hold it.
+a name that depends on nothing but the tokens from its start to its end, and
+any two equal windows hold one anchor in the same place. Anchors chosen by
+their tokens are aligned: equal windows hold all the same ones. The context
+of an anchor is all windows that hold it.
 
 1. Anchors meet by name. Where all contexts of a name are equal, so are the
    windows in them, and the first document keeps them. A context that an
    earlier document has too is repeated as a whole.
-2. Windows that hold only anchors with several contexts remain: those around
-   the ends of repeated passages. They meet by the hash of their tokens.
+2. Windows whose anchors have several contexts, none of them repeated, remain:
+   those around the ends of repeated passages. They meet by the hash of their
+   tokens.
 
 So a passage costs one row for each of its anchors, not for each window.
 """
@@ -60,9 +62,14 @@ class _Windows:
         edges = np.bincount(self.first[anchors], minlength=self.count + 1)
         return np.cumsum(edges - np.bincount(self.last[anchors] + 1, minlength=self.count + 1))[:-1] > 0
 
-    def undecided(self, contested: np.ndarray) -> np.ndarray:
-        """Windows all of whose anchors have several contexts, none of them repeated."""
-        return ~self.holding(~np.isin(self.context, contested))
+    def undecided(self, repeated: np.ndarray, contested: np.ndarray, aligned: bool) -> np.ndarray:
+        """Windows that may be repeated although none of their contexts is.
+
+        One anchor with a single context settles a window if anchors are aligned.
+        """
+        if aligned:
+            return ~self.holding(~np.isin(self.context, contested))
+        return self.holding(np.isin(self.context, contested)) & ~self.holding(np.isin(self.context, repeated))
 
     def hashes(self) -> np.ndarray:
         return self.parts.windows(self.size).view(np.int64)
@@ -82,7 +89,7 @@ def _longs(x) -> np.ndarray:
 
 
 def repeated_spans(
-    docs: DataFrame, tokenize: Callable[[bytes], Tokens], count: Callable[[bytes], int], size: int
+    docs: DataFrame, tokenize: Callable[[bytes], Tokens], count: Callable[[bytes], int], size: int, aligned: bool = True
 ) -> DataFrame:
     """`docs` with binary `text`, `n_tokens` and `spans`: the tokens inside repeated windows.
 
@@ -120,7 +127,7 @@ def repeated_spans(
 
     def open_windows(text: bytes | None, repeated: list | None, contested: list | None) -> tuple[np.ndarray]:
         w = windows(text) if contested else None
-        return (_longs(None) if w is None else np.unique(w.hashes()[w.undecided(_longs(contested))]),)
+        return (_longs(None) if w is None else np.unique(w.hashes()[w.undecided(_longs(repeated), _longs(contested), aligned)]),)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +141,8 @@ def repeated_spans(
                         continue
                     gone = w.holding(np.isin(w.context, _longs(repeated)))
                     if later:
-                        gone |= w.undecided(_longs(contested)) & np.isin(w.hashes(), _longs(later))
+                        open_ones = w.undecided(_longs(repeated), _longs(contested), aligned)
+                        gone |= open_ones & np.isin(w.hashes(), _longs(later))
                     out.append(w.covered(gone))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(i) for i in (0, 1, 5)), pa.array(counts, pa.int64()), pa.array(out, _SPANS)],
@@ -142,6 +150,8 @@ def repeated_spans(
                 )
 
     named = docs.mapInArrow(lambda b: rows(b, anchors), "doc_id bigint, key bigint, context bigint")
+    # one sort serves both windows
+    named = named.repartition("key").sortWithinPartitions("key", "context")
     same, name = Window.partitionBy("key", "context"), Window.partitionBy("key")
     judged = named.withColumn("first", F.min("doc_id").over(same)).withColumns(
         {
