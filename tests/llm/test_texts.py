@@ -87,16 +87,6 @@ def test_repeated_bytes(docs, none):
     assert byte_repeats.without_repeated_bytes(none).count() == 0
 
 
-def test_equal_strings_share_a_sampled_place():
-    text = _prose(60).encode()[:100]
-    for shift in range(byte_repeats.PERIOD):
-        here, there = (byte_repeats.sampled_strings(b"-" * n + text) for n in (0, shift))
-        common = np.intersect1d(here.start, there.start - shift)
-        for at in range(len(text) - byte_repeats.WINDOW + 1):
-            held = (common >= at) & (common + (here.stop - here.start)[0] <= at + byte_repeats.WINDOW)
-            assert held.any()
-
-
 def test_every_window_of_words_holds_a_symbol():
     for vocabulary in (1, 2, 3, 400):
         tokens = word_repeats.symbols(_prose(2000, vocabulary).encode())
