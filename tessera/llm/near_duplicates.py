@@ -100,23 +100,27 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
     buckets = copies.select("first", F.posexplode("bands").alias("band", "key"))
+    # most buckets hold one text and can link nothing
+    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
+    buckets.join(sizes, ["band", "key"]).write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
     texts = docs.withColumnRenamed("doc_id", "first")
     groups, links, turn = None, None, 0
     while True:
-        at = buckets
+        # small buckets were compared whole in the first turn
+        at = buckets.filter(F.col("size") > CHUNK) if turn else buckets
         if groups is not None:
-            at = buckets.join(groups, F.col("first") == F.col("node"), "left").drop("node")
+            at = at.join(groups, F.col("first") == F.col("node"), "left").drop("node")
         group = F.col("first") if groups is None else F.coalesce("component", "first")
-        at = at.select("band", "key", "first", group.alias("group"))
-        leader = F.min(F.struct(F.xxhash64("first", "band", F.lit(turn)), "first", "group"))
+        at = at.select("band", "key", "size", "first", group.alias("group"))
+        # buckets of much the same texts choose the same leader, which saves pairs
+        leader = F.min(F.struct(F.xxhash64("first", F.lit(turn)), "first", "group"))
         led = at.groupBy("band", "key").agg(
-            F.count("*").alias("size"),
             F.min("group").alias("a"),
             F.max("group").alias("b"),
             leader.alias("leader"),
         )
-        # small buckets were compared whole in the first turn
-        led = led.filter((F.col("a") < F.col("b")) & (F.col("size") > (CHUNK if turn else 1)))
+        led = led.filter("a < b")
         chunk = F.pmod(F.xxhash64("first", F.lit(turn)), F.ceil(F.col("size") / CHUNK))
         at = at.join(led.drop("a", "b"), ["band", "key"]).withColumn("chunk", chunk)
         other = at.select("band", "key", "chunk", F.col("first").alias("v"), F.col("group").alias("other"))
@@ -126,7 +130,11 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         to_leader = at.filter("group != leader.group")
         ends = F.least("first", "leader.first").alias("u"), F.greatest("first", "leader.first").alias("v")
         pairs = within.select(F.col("first").alias("u"), "v").union(to_leader.select(*ends)).distinct()
-        pairs = pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v")
+        # once stored, few pairs are sent to the texts, and only the texts in pairs move
+        pairs.write.parquet(f"{folder}/pairs-{turn}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
+        others = texts.toDF("v", "b").join(pairs.select("v"), "v", "left_semi")
+        pairs = pairs.join(texts.toDF("u", "a"), "u").join(others, "v")
         similar = F.arrow_udf(_similar, "double")("a", "b")
         pairs.select("u", "v", similar.alias("similarity")).filter(F.col("similarity") >= least).write.parquet(
             f"{folder}/links-{turn}"
