@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Registers are cut into bands; texts of similarity 0.8 miss each other once in 1,000 times.
 BANDS, BAND_ROWS = 24, 6
-#: Members of a bucket that are all compared with one another.
-CHUNK = 16
+#: Texts, and bytes of text, in a block of a large bucket. Two blocks are compared at a time.
+BLOCK, BLOCK_BYTES = 512, 4_000_000
+
+#: Shingles that are counted at once when the texts of a block are compared.
+_COLUMNS = 2048
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -71,7 +75,9 @@ def _bands() -> Callable[[pa.Array], list[pa.Array]]:
         kept = registers(texts.to_pylist()).reshape(-1, BAND_ROWS)
         keys = Parts(kept.ravel()).hash(np.arange(len(kept)) * BAND_ROWS, np.arange(1, len(kept) + 1) * BAND_ROWS)
         ends = pa.array(np.arange(0, len(keys) + 1, BANDS), pa.int32())
-        return [pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))]
+        bands = pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))
+        # texts without words have nothing to meet by
+        return [pc.if_else(pa.array(kept.reshape(len(texts), -1).any(1)), bands, None)]
 
     return sign
 
@@ -80,73 +86,111 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64())
 
 
+def _links(least: float) -> Callable[[pa.Table], pa.Table]:
+    """Finds links (u, v) between texts of one block that join their groups."""
+
+    def link(block: pa.Table) -> pa.Table:
+        first, group, texts = (block[c].to_pylist() for c in ("first", "group", "text"))
+        sets = [np.unique(shingles(t)) for t in texts]
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, item, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # only shingles of several texts count as shared
+        number = np.cumsum(count > 1) - 1
+        owner, item = owner[count[item] > 1], number[item[count[item] > 1]]
+        order = np.argsort(item, kind="stable")
+        owner, item = owner[order], item[order]
+        shared = np.zeros((len(sets), len(sets)), np.float32)
+        for at in range(0, int(number[-1]) + 1, _COLUMNS):
+            a, b = np.searchsorted(item, [at, at + _COLUMNS])
+            holds = np.zeros((len(sets), _COLUMNS), np.float32)
+            holds[owner[a:b], item[a:b] - at] = 1
+            shared += holds @ holds.T
+        alike = shared.astype(np.float64) / (sizes[:, None] + sizes - shared) >= least
+        label, found = np.unique(group, return_inverse=True)[1], []
+        for i in range(len(sets)):
+            near = np.flatnonzero(alike[i] & (label != label[i]))
+            joined, at = np.unique(label[near], return_index=True)
+            found += [(first[i], first[j]) for j in near[at].tolist()]
+            label[np.isin(label, joined)] = label[i]
+        u, v = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+    return link
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """`members` of buckets, once for each pair of blocks that they are compared in.
+
+    A bucket's main group, that of its leader, is linked already. So blocks of the
+    others meet one another and the main group's blocks, which never meet themselves.
+    """
+    main = F.col("group") == F.col("leader.group")
+    members = members.withColumn("main", main)
+    parts = [
+        F.ceil(F.greatest(F.sum(F.when(side, F.col("bytes"))) / BLOCK_BYTES, F.count_if(side) / BLOCK)).alias(name)
+        for side, name in ((~F.col("main"), "others"), (F.col("main"), "mains"))
+    ]
+    members = members.join(members.groupBy("band", "key").agg(*parts), ["band", "key"])
+    spread = F.xxhash64("first", F.lit("block"))
+    own = F.when(F.col("main"), F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others"))
+    last = F.col("others") - 1 + F.when(F.col("main"), 0).otherwise(F.col("mains"))
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    pair = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    return met.filter("own != other").select("band", "key", *pair, "first", "group")
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """`doc_id` and `group` for every document: the least doc_id that similar texts lead to.
 
-    docs: doc_id, text. Equal texts stand for one another. All members of a small
-    bucket are compared; those of a larger one with one random member. For larger
-    ones that still hold several groups, turns follow that also compare random
-    chunks of them, until a turn links nothing. So pairs grow
-    in proportion to the documents, however large a bucket is. Texts
+    docs: doc_id, text. Equal texts stand for one another. First, the members of
+    each bucket are compared with one leader, which joins most of a large group of
+    copies. Buckets that still hold several groups are then compared whole, block by
+    block, so that no link between groups is missed. Texts
     without words are alike only if equal; null texts are in no group but their own.
     """
     spark, folder = docs.sparkSession, new_location(docs.sparkSession, "near-duplicates")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     docs = docs.select("doc_id", "text")
     digest = F.coalesce(F.md5(F.col("text").cast("binary")), F.concat(F.lit("null "), F.col("doc_id")))
     signed = append_columns(docs.withColumn("digest", digest), "bands array<bigint>", _bands)
-    signed.drop("text").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    copies.write.parquet(f"{folder}/copies")
-    copies = spark.read.parquet(f"{folder}/copies")
-    buckets = copies.select("first", F.posexplode("bands").alias("band", "key"))
-    # most buckets hold one text and can link nothing
-    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
-    buckets.join(sizes, ["band", "key"]).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
+    signed = stored(signed.withColumn("bytes", F.octet_length("text")).drop("text"), "signed")
+    copies = signed.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes")
+    )
+    copies = stored(copies, "copies")
+    buckets = copies.select("first", "bytes", F.posexplode("bands").alias("band", "key"))
+    # most buckets hold one text and can link nothing; buckets of much the same texts choose the same leader
+    leader = F.min(F.struct(F.xxhash64("first"), "first")).getField("first")
+    sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("size"), leader.alias("leader"))
+    buckets = stored(buckets.join(sizes.filter("size > 1"), ["band", "key"]), "buckets")
+
     texts = docs.withColumnRenamed("doc_id", "first")
-    groups, links, turn = None, None, 0
-    while True:
-        # small buckets were compared whole in the first turn
-        at = buckets.filter(F.col("size") > CHUNK) if turn else buckets
-        if groups is not None:
-            at = at.join(groups, F.col("first") == F.col("node"), "left").drop("node")
-        group = F.col("first") if groups is None else F.coalesce("component", "first")
-        at = at.select("band", "key", "size", "first", group.alias("group"))
-        # buckets of much the same texts choose the same leader, which saves pairs
-        leader = F.min(F.struct(F.xxhash64("first", F.lit(turn)), "first", "group"))
-        led = at.groupBy("band", "key").agg(
-            F.min("group").alias("a"),
-            F.max("group").alias("b"),
-            leader.alias("leader"),
-        )
-        led = led.filter("a < b")
-        chunk = F.pmod(F.xxhash64("first", F.lit(turn)), F.ceil(F.col("size") / CHUNK))
-        at = at.join(led.drop("a", "b"), ["band", "key"]).withColumn("chunk", chunk)
-        other = at.select("band", "key", "chunk", F.col("first").alias("v"), F.col("group").alias("other"))
-        # most members of a large bucket join the leader's group first
-        chunked = at if turn else at.filter(F.col("size") <= CHUNK)
-        within = chunked.join(other, ["band", "key", "chunk"]).filter("first < v AND group != other")
-        to_leader = at.filter("group != leader.group")
-        ends = F.least("first", "leader.first").alias("u"), F.greatest("first", "leader.first").alias("v")
-        pairs = within.select(F.col("first").alias("u"), "v").union(to_leader.select(*ends)).distinct()
-        # once stored, few pairs are sent to the texts, and only the texts in pairs move
-        pairs.write.parquet(f"{folder}/pairs-{turn}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-        others = texts.toDF("v", "b").join(pairs.select("v"), "v", "left_semi")
-        pairs = pairs.join(texts.toDF("u", "a"), "u").join(others, "v")
-        similar = F.arrow_udf(_similar, "double")("a", "b")
-        pairs.select("u", "v", similar.alias("similarity")).filter(F.col("similarity") >= least).write.parquet(
-            f"{folder}/links-{turn}"
-        )
-        found = spark.read.parquet(f"{folder}/links-{turn}").select("u", "v")
-        if found.isEmpty() and turn:
-            break
-        links = found if links is None else links.union(found)
-        groups, turn = components(links), turn + 1
+    ends = F.least("first", "leader").alias("u"), F.greatest("first", "leader").alias("v")
+    # once stored, few pairs are sent to the texts, and only the texts in pairs move
+    pairs = stored(buckets.filter("first != leader").select(*ends).distinct(), "pairs")
+    others = texts.toDF("v", "b").join(pairs.select("v"), "v", "left_semi")
+    compared = pairs.join(texts.toDF("u", "a"), "u").join(others, "v")
+    similar = F.arrow_udf(_similar, "double")("a", "b")
+    links = stored(compared.filter(similar >= least).select("u", "v"), "links")
+
+    groups = components(links)
+    grouped = buckets.filter("size > 2").join(groups, F.col("first") == F.col("node"), "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "first")).drop("node", "component", "size")
+    of_leader = F.max(F.when(F.col("first") == F.col("leader"), F.col("group"))).alias("group")
+    several = grouped.groupBy("band", "key").agg(
+        F.struct(of_leader).alias("leader"), F.min("group").alias("a"), F.max("group").alias("b")
+    )
+    open_buckets = grouped.drop("leader").join(several.filter("a < b").drop("a", "b"), ["band", "key"])
+    blocks = stored(_blocks(open_buckets), "blocks").join(texts, "first")
+    rest = blocks.groupBy("band", "key", "low", "high").applyInArrow(_links(least), "u bigint, v bigint")
+    groups = components(links.union(stored(rest, "rest")))
+
     whole = signed.select("doc_id", "digest").join(copies.select("digest", "first"), "digest")
-    if groups is None:
-        return whole.select("doc_id", F.col("first").alias("group"))
     whole = whole.join(groups, F.col("first") == F.col("node"), "left")
     return whole.select("doc_id", F.coalesce("component", "first").alias("group"))
 

@@ -151,6 +151,26 @@ def test_near_duplicate_groups(spark, docs, none):
     assert near_duplicates.one_of_each_group(none).count() == 0
 
 
+def test_near_duplicates_lose_no_link_in_large_buckets(spark, monkeypatch):
+    # texts that differ in up to 30 of 300 places: some pairs are similar, others are not
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    base, texts = _prose(300).split(), []
+    for i in range(90):
+        words = list(base)
+        for at in PICK.sample(range(300), 4 + i % 12):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    want = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if want[i] != want[j] and near_duplicates.similarity(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.group for r in near_duplicates.near_duplicates(rows).collect()}
+    assert 1 < len(set(want)) < 90 and [got[i] for i in range(90)] == want
+
+
 def test_language_of_held_out_documents(spark, sf01):
     judged = language.document_languages(spark, sf01)
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
