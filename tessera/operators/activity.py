@@ -111,9 +111,9 @@ def store_backfill(snapshots: DataFrame, table_path: str, date_col: str = "date"
 
 def stage_daily(active: DataFrame, path: str) -> None:
     """Store active (keys..., event_date) pairs partitioned by event date,
-    so that each daily step reads only its own day. The pairs come out of
-    a distinct, already hash-spread by key, so no task holds a whole day."""
-    active.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    so that each daily step reads only its own day. Rebalancing gives each
+    day few files of even size and splits days that are too large for a task."""
+    active.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def _staged_schema(spark: SparkSession, staged_path: str) -> T.StructType:
@@ -161,11 +161,16 @@ def load_datelist_day(spark: SparkSession, staged_path: str, table_path: str,
                       ) -> None:
     """Build and store the snapshot of ``day`` from the snapshot of the day
     before and the pairs staged for ``day``. Rerunning a day replaces
-    only that day's snapshot."""
+    only that day's snapshot. A missing snapshot of the day before is an
+    error, unless no earlier day is stored."""
     if staged_schema is None:
         staged_schema = _staged_schema(spark, staged_path)
     prev = read_partition(spark, table_path, {date_col: day - dt.timedelta(days=1)},
                           _snapshot_schema(staged_schema, keys, list_col))
+    if prev is None:
+        first = earliest_period(spark, table_path, date_col, dt.date)
+        if first is not None and first < day:
+            raise ValueError(f"{table_path} has no snapshot of the day before {day}")
     today = read_partition(spark, staged_path, {"event_date": day}, staged_schema)
     if today is None:
         today = spark.createDataFrame([], staged_schema)
@@ -206,14 +211,15 @@ def datelist_map(snapshot: DataFrame, key: str, map_key: str, list_col: str,
     all that key's lists under it, newest first. NULL map keys are dropped;
     entries are in ascending key order.
 
-    Partitioning once on ``key`` serves both aggregation levels.
+    Lists shrink to distinct dates before any is gathered, so a key with very
+    many lists costs one row per date and map key.
     """
-    per_entry = (snapshot.filter(F.col(map_key).isNotNull())
-                 .repartition(key)
-                 .groupBy(key, map_key)
-                 .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(list_col))),
-                                   asc=False).alias("_dates"),
-                      F.max(date_col).alias("_date")))
+    dates = (snapshot.filter(F.col(map_key).isNotNull())
+             .select(key, map_key, date_col, F.explode_outer(list_col).alias("_day"))
+             .groupBy(key, map_key, "_day").agg(F.max(date_col).alias("_date")))
+    per_entry = dates.groupBy(key, map_key).agg(
+        F.sort_array(F.collect_list("_day"), asc=False).alias("_dates"),
+        F.max("_date").alias("_date"))
     return (per_entry.groupBy(key)
             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(map_key, "_dates"))))
                  .alias(out_col),

@@ -42,22 +42,29 @@ def store_bucketed(df: DataFrame, name: str, location: str, key: str,
 
 
 @contextlib.contextmanager
-def partial_key_copartitioning(spark: SparkSession):
-    """Let joins on (key, other...) reuse tables co-partitioned on key alone.
+def bucketed_joins(spark: SparkSession):
+    """Let joins on (key, other...) reuse tables co-partitioned on key alone,
+    and join by buckets even where Spark would broadcast a small side.
 
-    The setting is read when a plan is made and when it runs, so actions
+    The settings are read when a plan is made and when it runs, so actions
     that depend on it must run inside the block.
     """
-    name = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "false")
+    settings = {
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> DataFrame:

@@ -173,12 +173,17 @@ def upsert(target: DataFrame | None, updates: DataFrame, keys: list[str],
            update_cols: list[str]) -> DataFrame:
     """Insert new keys; replace ``update_cols`` on existing keys; keep the rest.
 
-    ``updates`` must hold at most one row per key. Written as one full
-    outer join on ``keys``, so both sides shuffle once on the key.
+    ``updates`` must hold at most one row per key; the job fails on a repeated
+    one. Written as one full outer join on ``keys``, so both sides shuffle
+    once on the key.
     """
+    rest = [c for c in updates.columns if c not in keys]
+    repeated = F.raise_error(F.lit(f"several updates for one key ({', '.join(keys)})"))
+    u = updates.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in rest],
+        F.when(F.count(F.lit(1)) > 1, repeated).otherwise(F.lit(True)).alias("_in_update"))
     if target is None:
-        return updates
-    u = updates.select(*keys, *update_cols, F.lit(True).alias("_in_update"))
+        return u.filter("_in_update").select(*updates.columns)
     t = target.alias("t")
     joined = t.join(u.alias("u"), keys, "full")
     other = [c for c in target.columns if c not in keys and c not in update_cols]

@@ -97,7 +97,8 @@ def actor_snapshots(spark: SparkSession, root: str, through: int = THROUGH,
     return snaps
 
 
-def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH) -> DataFrame:
+def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH,
+                       location: str | None = None) -> DataFrame:
     """Build the ``actors`` table one year per step, from the first credit
     year through ``through``, and return every stored snapshot.
 
@@ -105,7 +106,7 @@ def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH) -
     staged credits, and replaces only its own year; a rerun resumes after
     the latest stored year.
     """
-    loc = new_location(spark, "actors")
+    loc = location or new_location(spark, "actors")
     staged, table = f"{loc}/actor_years", f"{loc}/table"
     stage_facts(actor_years(credits(spark, root)), staged, "year")
     load_cumulative(spark, staged, table, ["actorid"], "year", "current_year", through,

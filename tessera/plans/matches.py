@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.layout import (MATCH_BUCKETS, partial_key_copartitioning,
+from tessera.operators.layout import (MATCH_BUCKETS, bucketed_joins,
                                       sort_layout_sizes, store_bucketed)
 from tessera.operators.storage import new_location
 from tessera.sources import read_table
@@ -108,7 +108,7 @@ class MatchTables:
         needs partial-key co-partitioning while the plan runs.
         """
         path = f"{self.location}/match_player_facts"
-        with partial_key_copartitioning(self.spark):
+        with bucketed_joins(self.spark):
             self.player_facts().write.parquet(path)
         return self.spark.read.parquet(path)
 

@@ -79,11 +79,12 @@ def player_snapshots(spark: SparkSession, root: str, through: int = THROUGH) ->
                              "season", "current_season", through, PLAYER_RULES)
 
 
-def players_seasonal_load(spark: SparkSession, root: str, through: int = THROUGH) -> DataFrame:
+def players_seasonal_load(spark: SparkSession, root: str, through: int = THROUGH,
+                          location: str | None = None) -> DataFrame:
     """Build the ``players`` table one season per step through ``through``
     and return every stored snapshot. A rerun resumes after the latest
     stored season."""
-    loc = new_location(spark, "players")
+    loc = location or new_location(spark, "players")
     staged, table = f"{loc}/season_facts", f"{loc}/table"
     stage_facts(season_facts(player_seasons(spark, root)), staged, "season")
     load_cumulative(spark, staged, table, ["player_name"], "season", "current_season",

@@ -80,42 +80,48 @@ def user_daily_active(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _load_datelist_table(spark: SparkSession, active: DataFrame, name: str, keys: list[str],
-                         list_col: str, through: dt.date) -> str:
-    loc = new_location(spark, name)
+                         list_col: str, through: dt.date,
+                         location: str | None = None) -> str:
+    """Load a date-list table day by day. With the `location` of an earlier run,
+    the load resumes after its latest stored day."""
+    loc = location or new_location(spark, name)
     staged, table = f"{loc}/daily_active", f"{loc}/table"
     activity.stage_daily(active, staged)
     activity.load_datelists(spark, staged, table, keys, list_col, through)
     return table
 
 
-def users_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END) -> DataFrame:
+def users_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END,
+                     location: str | None = None) -> DataFrame:
     """Build users_cumulated one day at a time from the earliest event day
     and return the snapshot of ``through``."""
     active = activity.daily_active(_events(spark, root), user_keys())
     table = _load_datelist_table(spark, active, "users_cumulated", ["user_id"],
-                                 "dates_active", through)
+                                 "dates_active", through, location)
     return snapshot_at(spark, table, "date", through, kind=dt.date) \
         .select("user_id", "dates_active", "date")
 
 
 def user_devices_daily_load(spark: SparkSession, root: str,
-                            through: dt.date = SPAN_END) -> DataFrame:
+                            through: dt.date = SPAN_END,
+                            location: str | None = None) -> DataFrame:
     """Build user_devices_cumulated one day at a time and return the
     snapshot of ``through``."""
     keys = ["user_id", "device_id", "browser_type"]
     table = _load_datelist_table(spark, device_active_pairs(spark, root),
                                  "user_devices_cumulated", keys,
-                                 "device_activity_datelist", through)
+                                 "device_activity_datelist", through, location)
     return snapshot_at(spark, table, "date", through, kind=dt.date) \
         .select(*keys, "device_activity_datelist", "date")
 
 
-def hosts_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END) -> DataFrame:
+def hosts_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END,
+                     location: str | None = None) -> DataFrame:
     """Build hosts_cumulated one day at a time; any hit counts, anonymous
     or not. Returns the snapshot of ``through``."""
     active = activity.daily_active(_events(spark, root), HOST_KEYS)
     table = _load_datelist_table(spark, active, "hosts_cumulated", ["host"],
-                                 "host_activity_datelist", through)
+                                 "host_activity_datelist", through, location)
     return snapshot_at(spark, table, "date", through, kind=dt.date) \
         .select("host", "host_activity_datelist", "date")
 
@@ -257,11 +263,12 @@ def host_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def host_activity_reduced_load(spark: SparkSession, root: str,
-                               through: dt.date = SPAN_END) -> DataFrame:
+                               through: dt.date = SPAN_END,
+                               location: str | None = None) -> DataFrame:
     """Load host_activity_reduced day by day: per host and month, arrays of
     daily hits and daily distinct visitors over identified hits."""
     daily = reduced.daily_metrics(_events(spark, root), HOST_KEYS)
-    loc = new_location(spark, "host_activity_reduced")
+    loc = location or new_location(spark, "host_activity_reduced")
     staged, table = f"{loc}/daily", f"{loc}/table"
     daily.write.mode("overwrite").partitionBy("event_date").parquet(staged)
     reduced.load_month_arrays(spark, staged, table, ["host"],
@@ -329,10 +336,11 @@ def _user_site_hits(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("hits"))
 
 
-def array_metrics_load(spark: SparkSession, root: str, through: dt.date = SPAN_END) -> DataFrame:
+def array_metrics_load(spark: SparkSession, root: str, through: dt.date = SPAN_END,
+                       location: str | None = None) -> DataFrame:
     """Load per-user monthly arrays of daily site hits, one day at a time,
     by upsert on (user_id, month_start, metric_name)."""
-    loc = new_location(spark, "array_metrics")
+    loc = location or new_location(spark, "array_metrics")
     staged, table = f"{loc}/daily", f"{loc}/table"
     _user_site_hits(spark, root).write.mode("overwrite").partitionBy("event_date").parquet(staged)
     reduced.load_month_arrays(spark, staged, table, ["user_id"], {"metric_array": "hits"},

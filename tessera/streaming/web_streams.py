@@ -64,10 +64,11 @@ def maintain_distinct_metrics(stream: DataFrame, groups: list[str], distinct_col
 
 
 def host_daily_metrics_stream(spark: SparkSession, root: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              location: str | None = None) -> DataFrame:
     """Per host and day: hits and exact distinct visitors, from a stream of
     identified hits; a late hit updates its own day."""
-    loc = new_location(spark, "host_daily_metrics_stream")
+    loc = location or new_location(spark, "host_daily_metrics_stream")
     hits = (_hits(spark, root, max_files_per_trigger)
             .filter(F.col("host").isNotNull() & F.col("user_id").isNotNull())
             .select("host", F.to_date("event_time").alias("event_date"), "user_id"))
@@ -77,10 +78,11 @@ def host_daily_metrics_stream(spark: SparkSession, root: str,
 
 
 def host_hourly_hits_stream(spark: SparkSession, root: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            location: str | None = None) -> DataFrame:
     """Per host and clock hour of event time: hits (anonymous included) and
     distinct identified users, from the event stream."""
-    loc = new_location(spark, "host_hourly_hits_stream")
+    loc = location or new_location(spark, "host_hourly_hits_stream")
     t = F.col("event_time")
     # Built from the local fields, so no session time zone is involved.
     window_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
@@ -98,11 +100,12 @@ def host_hourly_hits_stream(spark: SparkSession, root: str,
 
 
 def hosts_cumulated_stream(spark: SparkSession, root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           location: str | None = None) -> DataFrame:
     """Each host's distinct active dates, newest first, kept by a streaming
     aggregation whose state is one date set per host, and published to a
     table after every batch."""
-    loc = new_location(spark, "hosts_cumulated_stream")
+    loc = location or new_location(spark, "hosts_cumulated_stream")
     table = f"{loc}/table"
     hosts = (_hits(spark, root, max_files_per_trigger).filter(F.col("host").isNotNull())
              .select("host", F.to_date("event_time").alias("event_date")))
@@ -130,14 +133,15 @@ WEB_EVENT_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_t
 
 
 def web_events_stream_dedup(spark: SparkSession, root: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            location: str | None = None) -> DataFrame:
     """Land every distinct page hit exactly once, partitioned by event date.
 
     Each batch is deduplicated, then anti-joined (NULL equal to NULL) with
     the stored hits of the days it touches, and only new hits are
     appended. A replayed batch finds its hits already stored and adds none.
     """
-    loc = new_location(spark, "web_events_dedup")
+    loc = location or new_location(spark, "web_events_dedup")
     table = f"{loc}/table"
     stream = _hits(spark, root, max_files_per_trigger) \
         .withColumn("event_date", F.to_date("event_time"))
@@ -161,10 +165,11 @@ def web_events_stream_dedup(spark: SparkSession, root: str,
 
 
 def _land_user_hits(spark: SparkSession, root: str, name: str,
-                    max_files_per_trigger: int | None) -> tuple[DataFrame, str]:
+                    max_files_per_trigger: int | None,
+                    location: str | None = None) -> tuple[DataFrame, str]:
     """Land identified hits as exact partials per (user, event time, host,
     device); returns all landed partials."""
-    loc = new_location(spark, name)
+    loc = location or new_location(spark, name)
     partials = f"{loc}/partials"
     hits = (_hits(spark, root, max_files_per_trigger).filter(F.col("user_id").isNotNull())
             .select("user_id", "event_time", "host", "device_id",
@@ -184,10 +189,11 @@ def _land_user_hits(spark: SparkSession, root: str, name: str,
 
 
 def user_activity_stream(spark: SparkSession, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         location: str | None = None) -> DataFrame:
     """A running profile per user: first and last hit, hits, active days and
     distinct devices, over all landed hits of the stream."""
-    p, _ = _land_user_hits(spark, root, "user_activity_stream", max_files_per_trigger)
+    p, _ = _land_user_hits(spark, root, "user_activity_stream", max_files_per_trigger, location)
     return p.groupBy("user_id").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.sum("n").cast("long").alias("n_events"),
@@ -233,10 +239,11 @@ def sessionize(hits: DataFrame, key: str, ts: str, gap_seconds: int = SESSION_GA
 
 
 def user_sessions_stream(spark: SparkSession, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         location: str | None = None) -> DataFrame:
     """Sessions of each user's hits with a 30-minute inactivity gap, over
     all landed hits of the stream, late ones included."""
-    p, _ = _land_user_hits(spark, root, "user_sessions_stream", max_files_per_trigger)
+    p, _ = _land_user_hits(spark, root, "user_sessions_stream", max_files_per_trigger, location)
     s = sessionize(p, "user_id", "event_time", count_col="n", distinct_col="host")
     return s.select(id_text("user_id").alias("user_id"), "session_start", "session_end",
                     "n_events", F.col("n_distinct").alias("n_hosts"))

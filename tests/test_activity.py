@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
 from tessera.operators import activity
 from tessera.operators.storage import new_location, read_partition, stored_periods
+from tessera.plans import web
 
 D = dt.date(2023, 2, 28)
 
@@ -129,3 +131,24 @@ def test_backfill_equals_the_daily_load(spark, odd):
     b = spark.read.parquet(filled).select("host", "l", "date")
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_load_resumes_at_its_location(spark, sf001, tmp_path):
+    day, location = dt.date(2023, 1, 3), str(tmp_path / "hosts")
+    web.hosts_daily_load(spark, sf001, day, location)
+    before = stored_periods(spark, f"{location}/table", "date", dt.date)
+    written = {p: p.stat().st_mtime_ns for p in (tmp_path / "hosts" / "table").glob("*/*.parquet")}
+    later = day + dt.timedelta(days=2)
+    resumed = web.hosts_daily_load(spark, sf001, later, location)
+    whole = web.hosts_daily_load(spark, sf001, later)
+    assert resumed.exceptAll(whole).count() == 0 and resumed.count() == whole.count()
+    assert stored_periods(spark, f"{location}/table", "date", dt.date)[: len(before)] == before
+    assert all(p.stat().st_mtime_ns == at for p, at in written.items())
+
+
+def test_missing_day_before_is_an_error(spark, sf001, tmp_path):
+    location = str(tmp_path / "hosts")
+    web.hosts_daily_load(spark, sf001, dt.date(2023, 1, 2), location)
+    with pytest.raises(ValueError, match="no snapshot of the day before"):
+        activity.load_datelist_day(spark, f"{location}/daily_active", f"{location}/table", ["host"],
+                                   "host_activity_datelist", dt.date(2023, 1, 9))

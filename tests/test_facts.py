@@ -69,8 +69,8 @@ def test_bucketed_join_has_no_shuffle(spark, sf001):
         assert "SortMergeJoin" in plan, plan
         assert "Exchange hashpartitioning" not in plan, plan
         with_medals = t.player_facts()
-        from tessera.operators.layout import partial_key_copartitioning
-        with partial_key_copartitioning(spark):
+        from tessera.operators.layout import bucketed_joins
+        with bucketed_joins(spark):
             facts_plan = _plan(with_medals)
         assert "Exchange hashpartitioning" not in facts_plan, facts_plan
         assert "BatchEvalPython" not in facts_plan and "CartesianProduct" not in facts_plan

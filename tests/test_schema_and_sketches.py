@@ -118,6 +118,10 @@ def test_upsert_inserts_replaces_and_keeps(spark):
     got = {(r.host, tuple(r.arr), r.note) for r in
            upsert(target, updates, ["host", "month"], ["arr"]).collect()}
     assert got == {("h1", (1, 3), "x"), ("h2", (5,), "y"), ("h3", (7,), None)}
+    assert upsert(None, updates, ["host", "month"], ["arr"]).exceptAll(updates).count() == 0
+    for stored in (target, None):
+        with pytest.raises(Exception, match="several updates for one key"):
+            upsert(stored, updates.union(updates), ["host", "month"], ["arr"]).collect()
 
 
 def test_weekly_visitor_sketches_meet_error_bounds(spark, sf01):

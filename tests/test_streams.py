@@ -38,25 +38,15 @@ def _copy(src_dir, dst_dir, names):
 @pytest.mark.parametrize("job", ["host_daily_metrics_stream", "web_events_stream_dedup",
                                  "hosts_cumulated_stream", "user_activity_stream",
                                  "user_sessions_stream", "host_hourly_hits_stream"])
-def test_restart_neither_loses_nor_double_counts(spark, split_events, job, monkeypatch):
+def test_restart_neither_loses_nor_double_counts(spark, split_events, job):
     root, staging, files = split_events
     run_root = tempfile.mkdtemp(prefix="tessera-stream-run-", dir=root)
     table_dir = os.path.join(run_root, "web_events.parquet")
     _copy(staging, table_dir, files[:2])
-    location = {}
-    from tessera.operators import storage
-    real = storage.new_location
-
-    def fixed_location(spark_, name):
-        if name not in location:
-            location[name] = real(spark_, name)
-        return location[name]
-
-    monkeypatch.setattr(web_streams, "new_location", fixed_location)
-    fn = getattr(web_streams, job)
-    fn(spark, run_root, max_files_per_trigger=1).collect()
+    fn, location = getattr(web_streams, job), os.path.join(run_root, "stored")
+    fn(spark, run_root, max_files_per_trigger=1, location=location).collect()
     _copy(staging, table_dir, files[2:])
-    result = fn(spark, run_root, max_files_per_trigger=1)
+    result = fn(spark, run_root, max_files_per_trigger=1, location=location)
     full = os.path.join(run_root, "full")
     os.makedirs(full)
     spark.read.parquet(table_dir).coalesce(1).write.parquet(os.path.join(full, "web_events.parquet"))
