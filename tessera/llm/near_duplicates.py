@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash.
 
-Each shingle of five words, weighted by its count, sends arrivals of a
-Poisson process to random registers; its weight is the rate. A register
+Each distinct shingle of five words sends arrivals of a Poisson process to
+random registers, all at the same rate, however often it occurs. A register
 keeps its earliest arrival, and a shingle stops once its arrivals come later
 than all that are kept. Two documents agree on a register with a probability
-equal to their probability Jaccard similarity. Bands of registers gather
-candidates, and their shingle sets decide.
+equal to the Jaccard similarity of their shingle sets. Bands of registers
+gather candidates, and the same similarity decides.
 """
 
 from __future__ import annotations
@@ -50,23 +50,22 @@ def similarity(a: str | None, b: str | None) -> float:
 def registers(texts: list[str | None]) -> np.ndarray:
     """The shingle that each register of each text keeps; 0 where a text has no words."""
     count = BANDS * BAND_ROWS
-    found = [np.unique(shingles(t), return_counts=True) for t in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
-    item = np.concatenate([f[0] for f in found])
-    weight = np.concatenate([f[1] for f in found])
+    found = [np.unique(shingles(t)) for t in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+    item = np.concatenate(found)
     earliest = np.full(len(texts) * count, np.inf)
     kept = np.zeros(len(texts) * count, np.uint64)
     time, arrival = np.zeros(len(item)), 0
     while len(item):
         arrival += 1
         draw = mix(item + np.uint64(arrival * 0x9E3779B97F4A7C15 % 2**64))
-        time = time - np.log(((draw >> np.uint64(11)) + 0.5) / 2.0**53) / weight
+        time = time - np.log(((draw >> np.uint64(11)) + 0.5) / 2.0**53)
         register = owner * count + (mix(draw) % np.uint64(count)).astype(np.int64)
         np.minimum.at(earliest, register, time)
         first = earliest[register] == time
         kept[register[first]] = item[first]
         going = time < earliest.reshape(-1, count).max(1)[owner]
-        owner, item, weight, time = owner[going], item[going], weight[going], time[going]
+        owner, item, time = owner[going], item[going], time[going]
     return kept.reshape(-1, count)
 
 

@@ -171,6 +171,16 @@ def test_near_duplicates_lose_no_link_in_large_buckets(spark, monkeypatch):
     assert 1 < len(set(want)) < 90 and [got[i] for i in range(90)] == want
 
 
+def test_near_duplicates_ignore_how_often_a_line_repeats(spark):
+    texts = []
+    for _ in range(10):
+        line, rest = _prose(10), _prose(200)
+        texts += [" ".join([line] * n + [rest]) for n in (100, 5)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.group for r in near_duplicates.near_duplicates(rows).collect()}
+    assert got == {i: i - i % 2 for i in range(20)}
+
+
 def test_language_of_held_out_documents(spark, sf01):
     judged = language.document_languages(spark, sf01)
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
