@@ -15,7 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -195,15 +195,23 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """`docs` with only the least doc_id of each group of near duplicates.
+    """`docs` with one row of each group of near duplicates: that with the least doc_id.
 
-    Rows that repeat a doc_id are copies too, and one of them stays.
+    Rows are compared by their text, whatever their doc_id: different texts that share
+    one all stay, and so do those without any, unless they are copies. Rows with a
+    null text are copies only if they share a doc_id.
     """
-    groups = near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id") == F.col("group")).select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy("text")
-    first = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(order))
-    return first.filter("_copy = 1").select([F.col(f"`{c}`") for c in docs.columns])
+    path = new_location(docs.sparkSession, "numbered")
+    # stored, since a second reading may number the rows in another way
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "group")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5(F.col("text").cast("binary")), "_row")
+    places = rows.select("_row", "doc_id", F.col("text").isNull().alias("blank"), order.alias("order"))
+    by_id = F.col("blank") & F.col("doc_id").isNotNull()
+    same = F.when(by_id, F.col("doc_id")).otherwise(F.col("group")).alias("same")
+    least = places.join(groups, "_row").groupBy(by_id, same).agg(F.min("order").alias("least"))
+    return rows.join(least.select("least._row"), "_row", "left_semi").drop("_row")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tessera.llm.rolling import Parts, mix
 from tessera.llm.texts import slices
+from tessera.operators.storage import new_location
 
 
 class Tokens(NamedTuple):
@@ -88,9 +89,17 @@ def repeated_spans(
 
     `count` gives the number of tokens alone. A window is repeated if it also starts in a document with a smaller
     doc_id. Spans are half-open and in order. Null texts have no tokens; rows
-    that share a doc_id are parts of one document. Existing columns n_tokens and
-    spans are replaced.
+    that share a doc_id are parts of one document. Rows without a doc_id are documents
+    of their own, after all others. Existing columns n_tokens and spans are replaced.
     """
+    if not docs.filter(F.col("doc_id").isNull()).isEmpty():
+        path = new_location(docs.sparkSession, "numbered")
+        number = F.coalesce("doc_id", F.monotonically_increasing_id())
+        place = F.struct(F.col("doc_id").isNull().alias("unnamed"), number.alias("number"))
+        docs.withColumn("doc_id", place).write.parquet(path)
+        found = repeated_spans(docs.sparkSession.read.parquet(path), tokenize, count, size)
+        return found.withColumn("doc_id", F.when(~F.col("doc_id.unnamed"), F.col("doc_id.number")))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     rest = docs.drop("doc_id", "text", "n_tokens", "spans")
     others = F.struct(*[F.col(f"`{c}`") for c in rest.columns]) if rest.columns else F.lit(None).cast("int")
     whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), others.alias("others"))
@@ -107,9 +116,9 @@ def repeated_spans(
         for batch in batches:
             for part in slices(batch, 1):
                 found = [of(*row) for row in zip(*(c.to_pylist() for c in part.columns[1:]), strict=True)]
-                ids = np.repeat(np.array(part.column(0).to_pylist(), np.int64), [len(f[0]) for f in found])
-                columns = [ids, *(np.concatenate(c) for c in zip(*found, strict=True))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "key", "context"][: len(columns)])
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+                columns = [ids, *(pa.array(np.concatenate(c)) for c in zip(*found, strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "context"][: len(columns)])
 
     def anchors(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         w = windows(text)
@@ -141,7 +150,7 @@ def repeated_spans(
                     ["doc_id", "text", "others", "n_tokens", "spans"],
                 )
 
-    named = docs.mapInArrow(lambda b: rows(b, anchors), "doc_id bigint, key bigint, context bigint")
+    named = docs.mapInArrow(lambda b: rows(b, anchors), f"doc_id {id_type}, key bigint, context bigint")
     same, name = Window.partitionBy("key", "context"), Window.partitionBy("key")
     judged = named.withColumn("first", F.min("doc_id").over(same)).withColumns(
         {
@@ -156,7 +165,7 @@ def repeated_spans(
         F.collect_list(F.when(~repeated, F.col("context"))).alias("contested"),
     )
     flagged = docs.join(flags, "doc_id", "left")
-    undecided = flagged.mapInArrow(lambda b: rows(b, open_windows), "doc_id bigint, key bigint")
+    undecided = flagged.mapInArrow(lambda b: rows(b, open_windows), f"doc_id {id_type}, key bigint")
     later = undecided.withColumn("first", F.min("doc_id").over(name)).filter(repeated)
     later = later.groupBy("doc_id").agg(F.collect_list("key").alias("later"))
     last = whole.join(flags, "doc_id", "left").join(later, "doc_id", "left")

@@ -181,6 +181,22 @@ def test_near_duplicates_ignore_how_often_a_line_repeats(spark):
     assert got == {i: i - i % 2 for i in range(20)}
 
 
+def test_one_of_each_group_keeps_texts_whatever_their_id(spark):
+    a, b, c, d = (_prose(80) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (2, c), (None, d), (None, d), (None, a), (3, None), (3, None), (None, None)]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    want = [(1, a), (2, b), (2, c), (None, d), (3, None), (None, None)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
+def test_repeats_in_rows_without_an_id(spark):
+    a, b = _prose(80), _prose(80)
+    rows = spark.createDataFrame([(None, a), (7, a), (None, b), (None, b)], "doc_id bigint, text string")
+    for found in (byte_repeats.remove_repeated_bytes(rows), word_repeats.remove_repeated_words(rows)):
+        kept = [(r.doc_id, r.kept) for r in found.select("doc_id", F.col("kept").cast("string")).collect()]
+        assert sorted(kept, key=str) == sorted([(None, ""), (7, a), (None, b), (None, "")], key=str)
+
+
 def test_language_of_held_out_documents(spark, sf01):
     judged = language.document_languages(spark, sf01)
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
