@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.texts import table
 
-SAMPLES = 24
+SAMPLES = 64
 #: Bits of a fingerprint for each sample: six hexadecimal digits.
 _BITS = 24
 #: A bucket of neighbouring documents holds about this share of a shuffle partition.

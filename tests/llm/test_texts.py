@@ -229,6 +229,15 @@ def test_fingerprints(spark, docs):
     assert following == {i: TEXTS[i - 1] or "" for i in range(len(TEXTS))}
 
 
+def test_fingerprints_tell_likeness_closely(spark):
+    # 200 pairs of texts that share half of all their words
+    rows = [(i, " ".join(f"w{i}-{k}" for k in range(60)), " ".join(f"w{i}-{k}" for k in range(20, 80))) for i in range(200)]
+    pairs = spark.createDataFrame(rows, "pair bigint, a string, b string")
+    a, b = (fingerprints.fingerprint(pairs, ["pair"], c).withColumnRenamed("fingerprint", c) for c in "ab")
+    error = F.sqrt(F.avg(F.pow(fingerprints.likeness("a", "b") - 0.5, 2)))
+    assert a.join(b, "pair").agg(error).first()[0] < 0.08
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "HTTPS://A.Example.ORG/es/x?q#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
