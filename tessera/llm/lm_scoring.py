@@ -1,10 +1,11 @@
 """Document scores by cross-entropy difference.
 
-Two models count the same n-grams of words: one in a target set of good
-documents, one in all documents. Both share the vocabulary and the
-smoothing. A document's score is its loss per n-gram under the background
-model minus that under the target model: the higher, the more it resembles
-the target. Its own n-grams are left out of the counts it is scored with.
+Two models give each word a probability after the one before: one learns from
+a target set of good documents, one from all documents. Both mix the counts of
+word pairs with those of single words, and share the vocabulary. A document's
+score is its loss per word under the background model minus that under the
+target model: the higher, the more it resembles the target. Its own words are
+left out of the counts it is scored with.
 """
 
 from __future__ import annotations
@@ -13,87 +14,123 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.rolling import Parts, word_hashes
+from tessera.llm.rolling import mix, word_hashes
 from tessera.llm.texts import slices, table
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.storage import new_location
 
-ORDER = 2
-#: Added to every background count, so that unseen n-grams have a probability too. The target
-#: gets its share by documents, which makes an unseen n-gram as likely in either model.
-SMOOTHING = 0.5
-
-
-def _ngrams(order: int):
-    """Rows of doc_id, in_target, n-gram and its count for batches of documents."""
-
-    def count(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        words = word_hashes(np.frombuffer(text or b"", np.uint8))
-        grams = Parts(words).windows(min(order, len(words))) if len(words) else words
-        return np.unique(grams.view(np.int64), return_counts=True)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 2):
-                found = [count(t) for t in part.column(2).to_pylist()]
-                at = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                grams, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(at), part.column(1).take(at), pa.array(grams), pa.array(counts, pa.int32())],
-                    ["doc_id", "in_target", "ngram", "n"],
-                )
-
-    return run
-
-
-def score(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataFrame:
+#: Added to every background count of a word, and the weight of single words among the words
+#: that follow another. The target gets its share of both by documents, which makes what
+#: neither model has seen equally likely in both.
+SMOOTHING, SINGLE_WORDS = 0.5, 20.0
+#: Stands before the first word of a text and after its last one.
+_EDGE = np.uint64(0x5851F42D4C957F2D)
+
+
+def _keys(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and the end of a text: its key, that of the word before, and that of both."""
+    words = word_hashes(np.frombuffer(text or b"", np.uint8))
+    words = np.append(words, _EDGE) if len(words) else words
+    before = np.roll(words, 1)
+    pairs = mix(mix(before) * np.uint64(3) + words)
+    return words.view(np.int64), before.view(np.int64), pairs.view(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of doc_id, in_target, key, whether it is a single word, and its count."""
+    for batch in batches:
+        for part in slices(batch, 2):
+            found = []
+            for text in part.column(2).to_pylist():
+                words, _, pairs = _keys(text)
+                found += [np.unique(words, return_counts=True), np.unique(pairs, return_counts=True)]
+            sizes = [len(f[0]) for f in found]
+            at = pa.array(np.repeat(np.arange(len(found)) // 2, sizes))
+            single = np.repeat(np.arange(len(found)) % 2 == 0, sizes)
+            keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(at), part.column(1).take(at), pa.array(keys), pa.array(single), pa.array(counts)],
+                ["doc_id", "in_target", "key", "single", "n"],
+            )
+
+
+def _loss(keys: tuple, kinds: np.ndarray, others: np.ndarray, n_words: float, n_kinds: int, share: float) -> float:
+    """Mean loss of the words in `keys` under a model that counted `kinds` `others` times."""
+    word, before, pair = (others[np.searchsorted(kinds, k)] for k in keys)
+    added, weight = SMOOTHING * share, SINGLE_WORDS * share
+    alone = (word + added) / (n_words + added * n_kinds)
+    return float(-np.log((pair + weight * alone) / (before + weight)).mean())
+
+
+def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     """`doc_id`, `n_ngrams`, `target_loss`, `background_loss` and `score` of every document.
 
     docs: doc_id, text; target: the doc_id of good documents, repeats allowed.
-    Losses are in nats per n-gram. A text with fewer words than `order` is one
-    n-gram; texts without words have none, and null losses and score. Rows that
-    share a doc_id count as one document.
+    n_ngrams counts the words and the end of the text, each scored after the word
+    before; losses are in nats for each of them. Texts without words have none, and
+    null losses and score. Rows that share a doc_id count as one document.
     """
-    spark, path = docs.sparkSession, new_location(docs.sparkSession, "scores")
+    spark, path = docs.sparkSession, new_location(docs.sparkSession, "word-counts")
     chosen = target.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    good_smoothing = SMOOTHING * max(1, chosen.count()) / max(1, docs.count())
+    share = max(1, chosen.count()) / max(1, docs.count())
     marked = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left")
     marked = marked.select(
         "doc_id", F.coalesce("in_target", F.lit(False)).alias("in_target"), F.col("text").cast("binary")
     )
-    rows = marked.mapInArrow(_ngrams(order), "doc_id bigint, in_target boolean, ngram bigint, n int")
-    same = Window.partitionBy("ngram")
-    own = F.when(F.col("in_target"), F.col("n")).otherwise(0)
-    counted = rows.withColumns(
-        {
-            "everywhere": F.sum("n").over(same) - F.col("n"),
-            "good": F.sum(own).over(same) - own,
-            "share": 1 / F.count("*").over(same),
-        }
+    rows = marked.mapInArrow(_count, "doc_id bigint, in_target boolean, key bigint, single boolean, n bigint")
+    counts = rows.groupBy("key", "single").agg(
+        F.sum("n").alias("everywhere"),
+        F.sum(F.when(F.col("in_target"), F.col("n")).otherwise(0)).alias("good"),
+        (F.min("doc_id") < F.max("doc_id")).alias("shared"),
     )
-    log = lambda count, added: F.sum(F.col("n") * F.log(F.col(count) + added))
-    counted.groupBy("doc_id", "in_target").agg(
-        F.sum("n").alias("n"),
-        log("good", good_smoothing).alias("good"),
-        log("everywhere", SMOOTHING).alias("everywhere"),
-        F.sum("share").alias("share"),
-    ).write.parquet(path)
-    sums = spark.read.parquet(path)
-    all_n, good_n, kinds = sums.agg(
-        F.sum("n"), F.sum(F.when(F.col("in_target"), F.col("n"))), F.round(F.sum("share"))
-    ).first()
-    size = lambda n, added: float(np.log((n or 0) + added * max(1.0, kinds or 0)))
-    found = sums.select(
-        "doc_id",
-        F.col("n").alias("n_ngrams"),
-        (size(good_n, good_smoothing) - F.col("good") / F.col("n")).alias("target_loss"),
-        (size(all_n, SMOOTHING) - F.col("everywhere") / F.col("n")).alias("background_loss"),
-    ).withColumn("score", F.col("background_loss") - F.col("target_loss"))
-    ids = docs.select("doc_id").distinct()
-    return ids.join(found, "doc_id", "left").fillna(0, ["n_ngrams"])
+    sizes, of_words = Observation(), lambda c: F.coalesce(F.sum(F.when(F.col("single"), F.col(c))), F.lit(0))
+    counts = counts.observe(
+        sizes, F.count_if("single").alias("kinds"), of_words("everywhere").alias("all"), of_words("good").alias("good")
+    )
+    # what no other document has needs no row: its count is the document's own
+    counts.filter("shared").select("key", "everywhere", "good").write.parquet(path)
+    n_kinds, n_all, n_good = (sizes.get[k] for k in ("kinds", "all", "good"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for texts, good, known in zip(*(batch.column(i).to_pylist() for i in (1, 2)), batch.column(3), strict=True):
+                keys = tuple(np.concatenate(k) for k in zip(*map(_keys, texts or [None]), strict=True))
+                size = len(keys[0])
+                if not size:
+                    out.append((0, None, None))
+                    continue
+                kinds, own = np.unique(np.concatenate([keys[0], keys[2]]), return_counts=True)
+                everywhere, target_n = np.zeros(len(kinds)), np.zeros(len(kinds))
+                if known.is_valid:
+                    key, all_n, of_good = (known.values.field(i).to_numpy() for i in range(3))
+                    at = np.searchsorted(kinds, key)
+                    everywhere[at], target_n[at] = all_n - own[at], of_good - own[at] * good
+                out.append(
+                    (
+                        size,
+                        _loss(keys, kinds, target_n, n_good - size * good, n_kinds, share),
+                        _loss(keys, kinds, everywhere, n_all - size, n_kinds, 1.0),
+                    )
+                )
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), _LOSSES, strict=True)] if out else []
+            if columns:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *columns], ["doc_id", "n_ngrams", "target_loss", "background_loss"]
+                )
+
+    known = rows.select("doc_id", "key").join(spark.read.parquet(path), "key")
+    known = known.groupBy("doc_id").agg(F.collect_list(F.struct("key", "everywhere", "good")).alias("known"))
+    whole = marked.groupBy("doc_id").agg(F.collect_list("text").alias("texts"), F.max("in_target").alias("in_target"))
+    found = whole.join(known, "doc_id", "left").select("doc_id", "texts", "in_target", "known")
+    losses = found.mapInArrow(judge, "doc_id bigint, n_ngrams bigint, target_loss double, background_loss double")
+    return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
+
+
+_LOSSES = pa.int64(), pa.float64(), pa.float64()
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -221,6 +221,16 @@ def test_scores_prefer_the_target(spark):
     assert min(got[i] for i in range(10, 20)) > max(got[i] for i in range(20, 40))
 
 
+def test_scores_count_single_words_in_new_pairs(spark):
+    # every pair of words is new, but the words of 10 and 11 are those of the target or of the others
+    good, bad = ([f"{k}{i}" for i in range(40)] for k in "gb")
+    texts = [" ".join(PICK.sample(words, 40)) for words in [good] * 5 + [bad] * 5]
+    texts += [" ".join(words[::-3] + words[::-7]) for words in (good, bad)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score(rows, rows.filter("doc_id < 5")).collect()}
+    assert got[10] > 0.3 > -0.3 > got[11]
+
+
 def test_fingerprints(spark, docs):
     prints = fingerprints.fingerprint(docs, ["doc_id"])
     got = {r.doc_id: r.fingerprint for r in prints.collect()}
