@@ -87,13 +87,14 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] =
 
     The longest fitting rule decides. Where none fits, rule is null and the
     classifier decides: block from a score of 0.5. labelled: `url` and
-    `verdict`, of which at most LABELLED_URLS are used, chosen by a hash of the
-    url. Without labels, or with labels of one kind, that kind (or allow) is
+    `verdict`, of which at most LABELLED_URLS different ones are used, chosen by a
+    hash of the url. Without labels, or with labels of one kind, that kind (or allow) is
     the classifier's verdict. Existing columns of these names are replaced.
     """
     sample = (
         labelled.filter(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
         .select("url", (F.col("verdict") == BLOCK).cast("double").alias("label"))
+        .distinct()
         .orderBy(F.xxhash64("url"), "url", "label")
         .limit(LABELLED_URLS)
     )

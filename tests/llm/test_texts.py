@@ -264,6 +264,14 @@ def test_url_parts_and_rules(spark):
     assert got == urls
 
 
+def test_urls_that_repeat_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "LABELLED_URLS", 10)
+    urls = [(f"http://{host}/{i}", v) for host, v in (("fine.net", "allow"), ("spam.info", "block")) for i in range(5)]
+    labelled = spark.createDataFrame(urls * 10, "url string, verdict string")
+    judged = url_filter.judge_urls(labelled.select("url").distinct(), labelled, rules=())
+    assert {r.url: r.verdict for r in judged.collect()} == dict(urls)
+
+
 def test_words_split_as_white_space():
     text = "a\x0bb c\x1cd\te\xa0f"
     assert word_repeats.remove_spans(text.encode(), []).split(" ") == re.split(r"[\x20\x09-\x0D]+", text)
