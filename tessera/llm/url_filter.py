@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import table
+from tessera.operators.storage import new_location
 
 ALLOW, BLOCK = "allow", "block"
 #: Labelled urls that the classifier learns from, at most.
@@ -103,7 +104,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] =
     columns = ["host", "path", "rule", "verdict", "blocked_score"]
     ruled = split_urls(pages.drop(*columns)).withColumn("found", _longest_rule(rules))
     if len(kinds) == 2:
-        model = LogisticRegression(regParam=1e-4, maxIter=50).fit(examples)
+        # A fitted model holds on to the session, which tasks cannot receive; a stored one does not.
+        stored = f"{new_location(pages.sparkSession, 'url_model')}/model"
+        LogisticRegression(regParam=1e-4, maxIter=50).fit(examples).save(stored)
+        model = LogisticRegressionModel.load(stored)
         scored = model.transform(_features(ruled))
         score = vector_to_array("probability")[1]
     else:

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -268,6 +269,7 @@ def test_urls_that_repeat_leave_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "LABELLED_URLS", 10)
     urls = [(f"http://{host}/{i}", v) for host, v in (("fine.net", "allow"), ("spam.info", "block")) for i in range(5)]
     labelled = spark.createDataFrame(urls * 10, "url string, verdict string")
+    labelled.observe(Observation(), F.count("url").alias("n")).count()  # other users of the session may observe
     judged = url_filter.judge_urls(labelled.select("url").distinct(), labelled, rules=())
     assert {r.url: r.verdict for r in judged.collect()} == dict(urls)
 
