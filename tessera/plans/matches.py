@@ -37,9 +37,17 @@ class MatchTables:
 
     With ``stored``, each fact that the job uses is first stored bucketed on
     match_id, which pays when several joins follow. A single report reads
-    the raw tables instead and writes nothing.
+    the raw tables instead and writes nothing; it drops repeated rows by
+    their key, so only the key and the columns in use leave the scan.
     """
 
+    # Rows that are equal in these columns are copies of one row.
+    KEYS = {
+        "matches": ["match_id"],
+        "match_details": ["match_id", "player_gamertag"],
+        "medals_matches_players": ["match_id", "player_gamertag", "medal_id"],
+    }
+
     def __init__(self, spark: SparkSession, root: str, buckets: int = MATCH_BUCKETS,
                  stored: bool = True):
         self.spark, self.root, self.buckets, self.stored = spark, root, buckets, stored
@@ -48,7 +56,8 @@ class MatchTables:
     def _fact(self, name: str) -> DataFrame:
         raw = read_table(self.spark, self.root, name)
         if not self.stored:
-            return raw
+            # one shuffle on match_id serves this, the joins and any sums per match
+            return raw.repartition("match_id").dropDuplicates(self.KEYS[name])
         return store_bucketed(raw, name, f"{self.location}/{name}", "match_id", self.buckets)
 
     @cached_property
@@ -79,7 +88,8 @@ class MatchTables:
 
     def played_matches(self) -> DataFrame:
         """Matches with at least one player row."""
-        return self.matches.join(self.details.select("match_id"), "match_id", "left_semi")
+        details = self.details if self.stored else read_table(self.spark, self.root, "match_details")
+        return self.matches.join(details.select("match_id"), "match_id", "left_semi")
 
     def medal_totals(self) -> DataFrame:
         """Per (match, player): distinct medal types and their total count,
