@@ -16,6 +16,8 @@ its length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
+import functools
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.bpe import _encoder
-from tessera.llm.texts import slices, table, tokenizer_file
+from tessera.llm.bpe import PairMerger, WordSplitter
+from tessera.llm.texts import WordIds, slices, table, tokenizer_file
 from tessera.operators.storage import new_location
 
 ROOM, END_ID = 4096, 1
@@ -156,6 +158,28 @@ def _packed(counts: np.ndarray, room: int, choices: int) -> Packer:
     return packer
 
 
+class _Words(WordIds):
+    MOST_WORDS = 600_000
+
+
+class _Encoder:
+    """Token ids of texts, with a large store of words."""
+
+    def __init__(self, content: str):
+        self.split, self.ids = WordSplitter(content), _Words(PairMerger(json.loads(content)["model"]))
+        self.special = {word: np.int32(i).tobytes() for word, i in self.split.special.items()}
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        self.ids.known.update(self.special)
+        return self.ids([self.split(text) for text in texts.to_pylist()])
+
+
+@functools.cache
+def _kept_encoder(content: str) -> _Encoder:
+    """One encoder for all tasks of a Python worker, since they meet the same words."""
+    return _Encoder(content)
+
+
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -172,10 +196,10 @@ def cut(docs: DataFrame, tokenizer: str, room: int = ROOM, end_id: int = END_ID)
     names = T.StructType.fromDDL(PIECE).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+        encode = _kept_encoder(tokenizer)
         for batch in batches:
             for rows in slices(batch, 1):
-                (ids,) = encode(rows.column(1))
+                ids = encode(rows.column(1))
                 flat = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 sizes = np.diff(ids.offsets.to_numpy()) + 1
                 times = -(-sizes // room)
