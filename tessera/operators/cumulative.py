@@ -3,8 +3,9 @@ history.
 
 A dimension is defined by per-period facts (one row per entity and period
 with activity) and a rule per output column. :func:`cumulate_step`
-advances a stored snapshot by one period; :func:`cumulate_backfill` gives
-every snapshot at once in closed form, equal to repeating the step.
+advances a stored snapshot by one period. In closed form, equal to
+repeating the step, :func:`cumulate_backfill` gives every snapshot at once
+and :func:`cumulate_at` a single one.
 """
 
 from __future__ import annotations
@@ -105,6 +106,34 @@ def cumulate_backfill(facts: DataFrame, keys: list[str], fact_period: str, perio
     return spans.select(*keys, *out, F.col(period_col).cast("int"))
 
 
+def cumulate_at(facts: DataFrame, keys: list[str], fact_period: str, period_col: str,
+                period: int, rules: dict[str, Rule]) -> DataFrame:
+    """The one snapshot of ``period``, without those before it.
+
+    Every column comes from one aggregation over the entity's facts, so the
+    cost is that of the facts, however many periods they span.
+    """
+    at = F.col(fact_period)
+    aggs = {}
+    for name, rule in rules.items():
+        if rule.kind == "latest":
+            aggs[name] = F.max_by(rule.source, F.when(F.col(rule.source).isNotNull(), at))
+        elif rule.kind == "append":
+            parts = F.array_sort(F.collect_list(F.struct(at.alias("at"), F.col(rule.source).alias("part"))),
+                                 lambda a, b: a["at"] - b["at"])
+            aggs[name] = F.flatten(parts["part"])
+        elif rule.kind == "carry":
+            aggs[name] = F.max_by(rule.source, at)
+        elif rule.kind == "active":
+            aggs[name] = F.max(at) == period
+        elif rule.kind == "since":
+            aggs[name] = (period - F.max(at)).cast("int")
+        else:
+            raise ValueError(f"unknown rule {rule.kind}")
+    return (facts.filter(at <= period).groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
+            .withColumn(period_col, F.lit(period).cast("int")))
+
+
 def stage_facts(facts: DataFrame, path: str, fact_period: str) -> None:
     """Store per-period facts partitioned by period, so each step of a
     load reads only its own period."""

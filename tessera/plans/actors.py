@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from tessera.functions import QUALITY_THRESHOLDS, classify
 from tessera.operators import scd
-from tessera.operators.cumulative import Rule, cumulate_backfill, load_cumulative, stage_facts
+from tessera.operators.cumulative import (Rule, cumulate_at, cumulate_backfill,
+                                          load_cumulative, stage_facts)
 from tessera.operators.dedup import duplicate_keys, keep_first
 from tessera.operators.storage import new_location, read_partition, write_partition
 from tessera.sources import read_table
@@ -97,6 +98,12 @@ def actor_snapshots(spark: SparkSession, root: str, through: int = THROUGH,
     return snaps
 
 
+def actor_snapshot_at(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """The actors snapshot of one year, without those before it."""
+    return cumulate_at(actor_years(credits(spark, root)), ["actorid"], "year", "current_year",
+                       year, ACTOR_RULES)
+
+
 def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH,
                        location: str | None = None) -> DataFrame:
     """Build the ``actors`` table one year per step, from the first credit
@@ -118,8 +125,7 @@ def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH,
 def actors_latest_snapshot(spark: SparkSession, root: str, through: int = THROUGH
                            ) -> DataFrame:
     """Every actor as of the latest year of the dimension, ``through``."""
-    s = actor_snapshots(spark, root, through)
-    return s.filter(F.col("current_year") == through) \
+    return actor_snapshot_at(spark, root, through) \
         .select(*ACTOR_SNAPSHOT.fieldNames(), "current_year")
 
 
@@ -184,8 +190,7 @@ def actors_scd_incremental(spark: SparkSession, root: str, as_of: int = THROUGH)
     table = f"{new_location(spark, 'actors_history_scd')}/table"
     write_partition(actors_history(spark, root, as_of - 1), table, {"current_year": as_of - 1})
     stored = read_partition(spark, table, {"current_year": as_of - 1})
-    snapshot = actor_snapshots(spark, root, as_of, with_films=False) \
-        .filter(F.col("current_year") == as_of)
+    snapshot = actor_snapshot_at(spark, root, as_of)
     advanced = scd.scd2_incremental(stored, snapshot, ["actorid"], TRACKED, as_of,
                                     carry=["actorname"])
     write_partition(advanced, table, {"current_year": as_of})

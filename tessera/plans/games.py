@@ -8,7 +8,7 @@ whose game is unknown and keep one whole row per grain key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import clock_minutes
@@ -156,3 +156,30 @@ def player_minutes_median_approx(spark: SparkSession, root: str) -> DataFrame:
     return facts.groupBy("dim_player_id").agg(
         F.count(F.lit(1)).alias("n_games"),
         F.percentile_approx("m_minutes", 0.5, MEDIAN_ACCURACY).alias("median_minutes"))
+
+
+def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team: decided games, wins, losses, win share and longest winning streak.
+
+    Every loss opens a new run of a team's games; the most wins in a run are
+    its longest streak.
+    """
+    played = (read_table(spark, root, "games").dropDuplicates(["game_id"])
+              .filter(F.col("home_team_wins").isNotNull()))
+    home_won = F.col("home_team_wins") == 1
+    sides = played.select("season", "game_date_est", "game_id", F.inline(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), home_won.alias("won")),
+        F.struct(F.col("visitor_team_id").alias("team_id"), (~home_won).alias("won")))))
+    so_far = (Window.partitionBy("season", "team_id").orderBy("game_date_est", "game_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = sides.withColumn("run", F.count_if(~F.col("won")).over(so_far))
+    streaks = runs.groupBy("season", "team_id", "run").agg(F.count(F.lit(1)).alias("games"),
+                                                           F.count_if("won").alias("wins"))
+    standings = streaks.groupBy("season", "team_id").agg(
+        F.sum("games").alias("n_games"), F.sum("wins").alias("n_wins"),
+        F.max("wins").alias("longest_win_streak"))
+    names = _teams(spark, root).select("team_id", "abbreviation")
+    return standings.join(names, "team_id", "left").select(
+        "season", "team_id", "abbreviation", "n_games", "n_wins",
+        (F.col("n_games") - F.col("n_wins")).alias("n_losses"),
+        (F.col("n_wins") / F.col("n_games")).alias("win_share"), "longest_win_streak")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import SCORING_THRESHOLDS, classify
 from tessera.operators import scd
-from tessera.operators.cumulative import Rule, cumulate_backfill, load_cumulative, stage_facts
+from tessera.operators.cumulative import Rule, cumulate_at, cumulate_backfill, load_cumulative, stage_facts
 from tessera.operators.storage import new_location, read_partition, write_partition
 from tessera.sources import read_table
 
@@ -95,7 +95,8 @@ def players_seasonal_load(spark: SparkSession, root: str, through: int = THROUGH
 
 def players_latest(spark: SparkSession, root: str, through: int = THROUGH) -> DataFrame:
     """The players snapshot of ``through``."""
-    return player_snapshots(spark, root, through).filter(F.col("current_season") == through)
+    return cumulate_at(season_facts(player_seasons(spark, root)), ["player_name"], "season",
+                       "current_season", through, PLAYER_RULES)
 
 
 def players_latest_snapshot(spark: SparkSession, root: str, through: int = THROUGH
@@ -167,9 +168,8 @@ def player_scd_incremental(spark: SparkSession, root: str, as_of: int = THROUGH)
     write_partition(players_history(spark, root, as_of - 1), table,
                     {"current_season": as_of - 1})
     stored = read_partition(spark, table, {"current_season": as_of - 1})
-    snapshot = (player_snapshots(spark, root, as_of)
-                .filter(F.col("current_season") == as_of)
-                .withColumn("is_active", F.col("years_since_last_season") == 0))
+    snapshot = players_latest(spark, root, as_of) \
+        .withColumn("is_active", F.col("years_since_last_season") == 0)
     advanced = scd.scd2_incremental(stored, snapshot, ["player_name"],
                                     ["scoring_class", "is_active"], as_of,
                                     start_col="start_season", end_col="end_season",
