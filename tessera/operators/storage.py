@@ -170,12 +170,13 @@ def period_range(df: DataFrame, col: str | Column) -> DataFrame:
 
 
 def upsert(target: DataFrame | None, updates: DataFrame, keys: list[str],
-           update_cols: list[str]) -> DataFrame:
+           update_cols: list[str], action: str | None = None) -> DataFrame:
     """Insert new keys; replace ``update_cols`` on existing keys; keep the rest.
 
     ``updates`` must hold at most one row per key; the job fails on a repeated
     one. Written as one full outer join on ``keys``, so both sides shuffle
-    once on the key.
+    once on the key. With ``action``, a column of that name tells whether a
+    row was inserted, updated or kept.
     """
     rest = [c for c in updates.columns if c not in keys]
     repeated = F.raise_error(F.lit(f"several updates for one key ({', '.join(keys)})"))
@@ -183,13 +184,17 @@ def upsert(target: DataFrame | None, updates: DataFrame, keys: list[str],
         *[F.first(c).alias(c) for c in rest],
         F.when(F.count(F.lit(1)) > 1, repeated).otherwise(F.lit(True)).alias("_in_update"))
     if target is None:
-        return u.filter("_in_update").select(*updates.columns)
-    t = target.alias("t")
+        done = [F.lit("inserted").alias(action)] if action else []
+        return u.filter("_in_update").select(*updates.columns, *done)
+    t = target.withColumn("_in_target", F.lit(True)).alias("t")
     joined = t.join(u.alias("u"), keys, "full")
     other = [c for c in target.columns if c not in keys and c not in update_cols]
+    done = (F.when(F.col("_in_update") & F.col("_in_target"), "updated")
+            .when(F.col("_in_update"), "inserted").otherwise("kept"))
     return joined.select(
         *keys,
         *[F.when(F.col("_in_update"), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
           for c in update_cols],
         *[F.col(f"t.{c}") for c in other],
-    ).select(*target.columns)
+        *([done.alias(action)] if action else []),
+    ).select(*target.columns, *([action] if action else []))

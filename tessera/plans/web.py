@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import first_of_month, id_text
 from tessera.operators import activity, reduced
 from tessera.operators.sketches import top_k_frequent
-from tessera.operators.storage import new_location, snapshot_at
+from tessera.operators.storage import new_location, read_stored, snapshot_at
 from tessera.sources import read_table
 
 # The last day the daily loads and activity snapshots run through.
@@ -45,13 +45,15 @@ def device_browsers(spark: SparkSession, root: str) -> DataFrame:
             .distinct())
 
 
-def device_active_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (user_id, device_id, browser_type, event_date) activity.
+def device_active_pairs(spark: SparkSession, root: str, events: DataFrame | None = None
+                        ) -> DataFrame:
+    """Distinct (user_id, device_id, browser_type, event_date) activity of
+    ``events``, by default all.
 
     Events shrink to distinct (user, device, day) first, so the join to
     the devices table moves one row per device-day instead of one per hit.
     """
-    daily = activity.daily_active(_events(spark, root),
+    daily = activity.daily_active(_events(spark, root) if events is None else events,
                                   {"user_id": "user_id", "device_id": "device_id"})
     joined = daily.join(device_browsers(spark, root), "device_id", "inner")
     return joined.select(id_text("user_id").alias("user_id"),
@@ -127,20 +129,22 @@ def hosts_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END
 
 
 def hosts_advance_one_day(spark: SparkSession, root: str,
-                          stored_through: dt.date = SPAN_END - dt.timedelta(days=1)
-                          ) -> DataFrame:
+                          stored_through: dt.date = SPAN_END - dt.timedelta(days=1),
+                          location: str | None = None) -> DataFrame:
     """Advance hosts_cumulated by one day with no date given.
 
-    The table is first seeded with every snapshot through
-    ``stored_through``, backfilled in one job; the job then finds the
-    latest stored snapshot itself and loads the next day from it.
+    The job finds the latest stored snapshot itself and loads the next day
+    from it; each run at the same ``location`` advances one more day. A new
+    table is first seeded with every snapshot through ``stored_through``,
+    backfilled in one job.
     """
     active = activity.daily_active(_events(spark, root), HOST_KEYS)
-    loc = new_location(spark, "hosts_cumulated")
+    loc = location or new_location(spark, "hosts_cumulated")
     staged, table = f"{loc}/daily_active", f"{loc}/table"
     activity.stage_daily(active, staged)
-    activity.store_backfill(activity.datelist_backfill(active, ["host"], "host_activity_datelist",
-                                                       stored_through), table)
+    if read_stored(spark, table) is None:
+        seed = activity.datelist_backfill(active, ["host"], "host_activity_datelist", stored_through)
+        activity.store_backfill(seed, table)
     day = activity.advance_datelist(spark, staged, table, ["host"], "host_activity_datelist")
     return snapshot_at(spark, table, "date", day, kind=dt.date) \
         .select("host", "host_activity_datelist", "date")
@@ -330,8 +334,9 @@ def host_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
 SITE_HITS = "site_hits"
 
 
-def _user_site_hits(spark: SparkSession, root: str) -> DataFrame:
-    ev = _events(spark, root).filter(F.col("user_id").isNotNull())
+def user_site_hits(events: DataFrame) -> DataFrame:
+    """Hits per identified user and day."""
+    ev = events.filter(F.col("user_id").isNotNull())
     return ev.groupBy("user_id", F.to_date("event_time").alias("event_date")) \
         .agg(F.count(F.lit(1)).alias("hits"))
 
@@ -342,7 +347,7 @@ def array_metrics_load(spark: SparkSession, root: str, through: dt.date = SPAN_E
     by upsert on (user_id, month_start, metric_name)."""
     loc = location or new_location(spark, "array_metrics")
     staged, table = f"{loc}/daily", f"{loc}/table"
-    _user_site_hits(spark, root).write.mode("overwrite").partitionBy("event_date").parquet(staged)
+    user_site_hits(_events(spark, root)).write.mode("overwrite").partitionBy("event_date").parquet(staged)
     reduced.load_month_arrays(spark, staged, table, ["user_id"], {"metric_array": "hits"},
                               through, "month_start", {"metric_name": SITE_HITS}, "double")
     return spark.read.parquet(table).filter(F.col("metric_name") == SITE_HITS) \
@@ -351,7 +356,7 @@ def array_metrics_load(spark: SparkSession, root: str, through: dt.date = SPAN_E
 
 def array_metrics(spark: SparkSession, root: str, through: dt.date = SPAN_END) -> DataFrame:
     """array_metrics after loading ``through``, in closed form."""
-    arrays = month_arrays(_user_site_hits(spark, root), ["user_id"], {"metric_array": "hits"},
+    arrays = month_arrays(user_site_hits(_events(spark, root)), ["user_id"], {"metric_array": "hits"},
                           through, "month_start", "double")
     return arrays.withColumn("metric_name", F.lit(SITE_HITS))
 
