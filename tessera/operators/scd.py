@@ -120,3 +120,50 @@ def version_transitions(history: DataFrame, keys: list[str], col: str,
     return pairs.groupBy("from_class", "to_class").agg(
         F.count(F.lit(1)).alias("n_transitions"),
         F.count_distinct(*keys).alias("n_actors"))
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, keys: list[str], tracked: list[str],
+                     carry: list[str] = ()) -> DataFrame:
+    """What differs between two snapshots of which the later one keeps every entity.
+
+    One row per entity whose tracked or carried columns differ: ``change`` is
+    new, changed (a tracked column differs) or carried (only carried ones
+    do); ``old_`` and ``new_`` columns hold the values.
+    """
+    cols = [*tracked, *carry]
+    old = before.select(*keys, *[F.col(c).alias(f"old_{c}") for c in cols], F.lit(True).alias("_known"))
+    new = after.select(*keys, *[F.col(c).alias(f"new_{c}") for c in cols])
+
+    def equal(names: list[str]) -> Column:
+        cond = F.lit(True)
+        for c in names:
+            cond = cond & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        return cond
+
+    change = (F.when(F.col("_known").isNull(), "new").when(~equal(tracked), "changed")
+              .when(~equal(list(carry)), "carried"))
+    return (new.join(old, keys, "left").withColumn("change", change).filter(F.col("change").isNotNull())
+            .select(*keys, "change", *[f"{side}_{c}" for c in cols for side in ("old", "new")]))
+
+
+def scd2_apply(history: DataFrame, changes: DataFrame, keys: list[str], tracked: list[str], as_of: int,
+               carry: list[str] = (), start_col: str = "start_date", end_col: str = "end_date",
+               as_of_col: str = "current_year") -> DataFrame:
+    """Advance a history stored as of ``as_of - 1`` by the changes of one period.
+
+    Equal to :func:`scd2_incremental` on the whole snapshot, but only the
+    entities in ``changes`` (see :func:`snapshot_changes`) meet the history.
+    Open versions without a change extend.
+    """
+    cols = [*keys, *carry, *tracked, start_col, end_col]
+    is_open = F.col(end_col) == as_of - 1
+    closed = history.filter(~is_open).select(*cols)
+    j = history.filter(is_open).select(*cols).join(changes, keys, "left")
+    ends = F.when(F.col("change") == "changed", F.col(end_col)).otherwise(F.lit(as_of))
+    taken = [F.when(F.col("change") == "carried", F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in carry]
+    ongoing = j.select(*keys, *taken, *tracked, start_col, ends.cast("int").alias(end_col))
+    start = F.lit(as_of).cast("int")
+    opened = changes.filter(F.col("change").isin("new", "changed")).select(
+        *keys, *[F.col(f"new_{c}").alias(c) for c in [*carry, *tracked]],
+        start.alias(start_col), start.alias(end_col))
+    return closed.unionByName(ongoing).unionByName(opened).withColumn(as_of_col, start)

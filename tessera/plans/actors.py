@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from tessera.functions import QUALITY_THRESHOLDS, classify
 from tessera.operators import scd
-from tessera.operators.cumulative import (Rule, cumulate_at, cumulate_backfill,
+from tessera.operators.cumulative import (Rule, cumulate_at, cumulate_backfill, cumulate_step,
                                           load_cumulative, stage_facts)
 from tessera.operators.dedup import duplicate_keys, keep_first
 from tessera.operators.storage import new_location, read_partition, write_partition
+from tessera.operators.versions import VersionedTable
 from tessera.sources import read_table
 
 # Last year of the actors dimension.
@@ -197,6 +198,48 @@ def actors_scd_incremental(spark: SparkSession, root: str, as_of: int = THROUGH)
     return read_partition(spark, table, {"current_year": as_of}).select(*HISTORY_COLS)
 
 
+def stored_actors(spark: SparkSession, location: str) -> tuple[VersionedTable, VersionedTable]:
+    """The tables kept at ``location``: yearly snapshots, and the history as of each year."""
+    snapshot = ("actorid string, actorname string, "
+                "films array<struct<film:string,votes:int,rating:float,filmid:string>>, "
+                "quality_class string, is_active boolean, current_year int")
+    history = ("actorid string, actorname string, quality_class string, is_active boolean, "
+               "start_date int, end_date int, current_year int")
+    return (VersionedTable(spark, f"{location}/actors", "current_year", snapshot),
+            VersionedTable(spark, f"{location}/actors_history_scd", "current_year", history))
+
+
+def backfill_actors(spark: SparkSession, root: str, location: str, through: int) -> None:
+    """Store every snapshot through a year, and the history as of that year."""
+    snapshots, history = stored_actors(spark, location)
+    snapshots.write_all(actor_snapshots(spark, root, through))
+    history.write(actors_history(spark, root, through), through)
+
+
+def refresh_actors(spark: SparkSession, root: str, location: str) -> DataFrame:
+    """Advance the stored snapshots and their history by one year, and return the actors that changed.
+
+    The year is the one after the latest that both tables have, so a run that
+    stopped between them is completed first. The difference between the last
+    two snapshots drives the history, which its earlier versions outlive.
+    """
+    snapshots, history = stored_actors(spark, location)
+    if history.through() is None:
+        raise ValueError(f"no actors stored at {location}")
+    year = history.through() + 1
+    before = snapshots.read([year - 1])
+    if snapshots.through() < year:
+        facts = actor_years(credits(spark, root)).filter(F.col("year") == year).drop("year")
+        snapshots.write(cumulate_step(before.drop("current_year"), facts, ["actorid"], "current_year", year,
+                                      ACTOR_RULES, ACTOR_SNAPSHOT), year)
+    changes = scd.snapshot_changes(before, snapshots.read([year]), ["actorid"], TRACKED, ["actorname"])
+    history.write(scd.scd2_apply(history.read([year - 1]), changes, ["actorid"], TRACKED, year, ["actorname"]), year)
+    return changes.filter(F.col("change") != "carried").select(
+        "actorid", "change", F.col("old_quality_class").alias("old_class"),
+        F.col("old_is_active").alias("old_active"), F.col("new_quality_class").alias("new_class"),
+        F.col("new_is_active").alias("new_active"), F.lit(year).alias("current_year"))
+
+
 def actor_class_transition_matrix(spark: SparkSession, root: str, as_of: int = THROUGH
                                   ) -> DataFrame:
     """Consecutive version pairs by old and new quality class."""
