@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import bitmap_string, datelist_bits, mask_any, window_mask
 from tessera.operators.storage import (all_present, earliest_period, latest_period,
-                                       read_partition, write_partition)
+                                       read_partition, read_stored, write_partition)
 
 # Flag name -> (first age, last age) in days before the snapshot date.
 ACTIVITY_WINDOWS = {
@@ -116,9 +116,13 @@ def stage_daily(active: DataFrame, path: str) -> None:
     active.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
-def _staged_schema(spark: SparkSession, staged_path: str) -> T.StructType:
-    staged = spark.read.parquet(staged_path)
-    return T.StructType([f for f in staged.schema.fields if f.name != "event_date"])
+def _staged_schema(spark: SparkSession, staged_path: str, table_path: str, keys: list[str]
+                   ) -> T.StructType:
+    """The key columns, as staged or, if no day is staged, as stored; none if neither is there."""
+    found = read_stored(spark, staged_path)
+    if found is None:
+        found = read_stored(spark, table_path)
+    return T.StructType([f for f in found.schema.fields if f.name in keys] if found else [])
 
 
 def _snapshot_schema(staged_schema: T.StructType, keys: list[str], list_col: str
@@ -133,19 +137,17 @@ def load_datelists(spark: SparkSession, staged_path: str, table_path: str,
                    first: dt.date | None = None, date_col: str = "date") -> list[dt.date]:
     """Store one date-list snapshot per day up to ``through``.
 
-    Resumes from the day after the latest stored snapshot; an empty table
-    starts at ``first`` or, without it, at the earliest staged day. Each
-    step reads only the previous snapshot and that day's staged pairs.
-    Returns the days loaded.
+    Starts at ``first``; without it, at the day after the latest stored
+    snapshot or, for an empty table, at the earliest staged day. Each
+    step reads only the previous snapshot and that day's staged pairs; days
+    without staged pairs carry the snapshot on. Returns the days loaded.
     """
-    last = latest_period(spark, table_path, date_col, dt.date)
-    if last is None:
-        if first is None:
-            first = earliest_period(spark, staged_path, "event_date", dt.date)
-        day = first
-    else:
-        day = last + dt.timedelta(days=1)
-    staged_schema = _staged_schema(spark, staged_path)
+    day = first
+    if day is None:
+        last = latest_period(spark, table_path, date_col, dt.date)
+        day = (last + dt.timedelta(days=1) if last
+               else earliest_period(spark, staged_path, "event_date", dt.date))
+    staged_schema = _staged_schema(spark, staged_path, table_path, keys)
     loaded = []
     while day is not None and day <= through:
         load_datelist_day(spark, staged_path, table_path, keys, list_col, day, date_col,
@@ -164,7 +166,7 @@ def load_datelist_day(spark: SparkSession, staged_path: str, table_path: str,
     only that day's snapshot. A missing snapshot of the day before is an
     error, unless no earlier day is stored."""
     if staged_schema is None:
-        staged_schema = _staged_schema(spark, staged_path)
+        staged_schema = _staged_schema(spark, staged_path, table_path, keys)
     prev = read_partition(spark, table_path, {date_col: day - dt.timedelta(days=1)},
                           _snapshot_schema(staged_schema, keys, list_col))
     if prev is None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.storage import (earliest_period, latest_period, read_partition,
-                                       write_partition)
+                                       read_stored, write_partition)
 
 
 @dataclass(frozen=True)
@@ -140,16 +140,35 @@ def stage_facts(facts: DataFrame, path: str, fact_period: str) -> None:
     facts.write.mode("overwrite").partitionBy(fact_period).parquet(path)
 
 
+def stage_and_load(facts: DataFrame, location: str, keys: list[str], fact_period: str, period_col: str,
+                   through: int, rules: dict[str, Rule], schema: T.StructType) -> DataFrame:
+    """Load the dimension at ``location`` through a period and return all its snapshots.
+
+    Only facts of periods after the latest stored one are staged.
+    """
+    spark, staged, table = facts.sparkSession, f"{location}/facts", f"{location}/table"
+    last = latest_period(spark, table, period_col, int)
+    if last is None or last < through:
+        new = facts if last is None else facts.filter(F.col(fact_period) > last)
+        stage_facts(new, staged, fact_period)
+        load_cumulative(spark, staged, table, keys, fact_period, period_col, through, rules, schema,
+                        facts_schema=facts.schema)
+    full = T.StructType([*schema, T.StructField(period_col, T.IntegerType())])
+    stored = read_stored(spark, table, full)
+    return spark.createDataFrame([], full) if stored is None else stored
+
+
 def load_cumulative(spark: SparkSession, staged_path: str, table_path: str, keys: list[str],
                     fact_period: str, period_col: str, through: int,
                     rules: dict[str, Rule], schema: T.StructType,
-                    first: int | None = None) -> list[int]:
+                    first: int | None = None, facts_schema: T.StructType | None = None) -> list[int]:
     """Store one snapshot per period, one period per step, up to ``through``.
 
     Resumes after the latest stored period; an empty table starts at
     ``first`` or the earliest staged period. Each step reads only the
     previous snapshot and the period's staged facts, and replaces only its
-    own period. ``schema`` is the snapshot schema without ``period_col``.
+    own period. ``schema`` is the snapshot schema without ``period_col``;
+    ``facts_schema`` that of the facts, by default as staged.
     """
     last = latest_period(spark, table_path, period_col, int)
     if last is None:
@@ -158,8 +177,8 @@ def load_cumulative(spark: SparkSession, staged_path: str, table_path: str, keys
         period = first
     else:
         period = last + 1
-    staged = spark.read.parquet(staged_path)
-    facts_schema = T.StructType([f for f in staged.schema.fields if f.name != fact_period])
+    facts_schema = facts_schema or spark.read.parquet(staged_path).schema
+    facts_schema = T.StructType([f for f in facts_schema.fields if f.name != fact_period])
     loaded = []
     while period is not None and period <= through:
         prev = read_partition(spark, table_path, {period_col: period - 1}, schema)

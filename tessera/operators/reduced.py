@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.storage import (all_present, append_snapshot, earliest_period,
-                                       latest_period,
-                                       read_partition)
+                                       read_partition, read_stored, stored_periods)
 
 
 def daily_metrics(events: DataFrame, keys: dict[str, Column | str], visitor: str = "user_id",
@@ -109,36 +108,42 @@ def load_day_arrays(spark: SparkSession, today: DataFrame, table_path: str, keys
 def last_loaded_day(spark: SparkSession, table_path: str, array_col: str,
                     month_col: str = "month", slice_parts: dict | None = None
                     ) -> dt.date | None:
-    """The last day loaded: the latest stored month plus its array length."""
-    month = latest_period(spark, table_path, month_col, dt.date)
-    if month is None:
-        return None
-    rows = read_partition(spark, table_path, {month_col: month, **(slice_parts or {})})
-    if rows is None:
-        return None
-    n = rows.agg(F.max(F.size(array_col))).first()[0]
-    if not n:
-        return None
-    return month + dt.timedelta(days=n - 1)
+    """The last day loaded: the latest stored month plus its array length.
+
+    With ``slice_parts``, months that only other slices have don't count.
+    """
+    for month in reversed(stored_periods(spark, table_path, month_col, dt.date)):
+        rows = read_partition(spark, table_path, {month_col: month, **(slice_parts or {})})
+        n = rows.agg(F.max(F.size(array_col))).first()[0] if rows is not None else None
+        if n:
+            return month + dt.timedelta(days=n - 1)
+    return None
 
 
 def load_month_arrays(spark: SparkSession, staged_path: str, table_path: str, keys: list[str],
                       arrays: dict[str, str], through: dt.date, month_col: str = "month",
-                      slice_parts: dict | None = None, element_type: str = "bigint"
-                      ) -> list[dt.date]:
+                      slice_parts: dict | None = None, element_type: str = "bigint",
+                      last: dt.date | None = None) -> list[dt.date]:
     """Load staged daily values one day at a time up to ``through``.
 
     ``staged_path`` holds (keys..., values..., event_date) partitioned by
-    event date. Resumes from the day after the last loaded one; an empty
-    table starts at the earliest staged day. Returns the days loaded.
+    event date. Resumes from the day after the last loaded one, which the
+    caller may name as ``last``; an empty table starts at the earliest staged
+    day. Returns the days loaded.
     """
-    last = last_loaded_day(spark, table_path, next(iter(arrays)), month_col, slice_parts)
+    last = last or last_loaded_day(spark, table_path, next(iter(arrays)), month_col, slice_parts)
     if last is None:
         day = earliest_period(spark, staged_path, "event_date", dt.date)
     else:
         day = last + dt.timedelta(days=1)
-    staged = spark.read.parquet(staged_path)
-    staged_schema = T.StructType([f for f in staged.schema.fields if f.name != "event_date"])
+    staged, stored = read_stored(spark, staged_path), read_stored(spark, table_path)
+    if staged is not None:
+        staged_schema = T.StructType([f for f in staged.schema.fields if f.name != "event_date"])
+    elif stored is not None:  # no new hits: the days to load hold zeros
+        staged_schema = T.StructType([*(stored.schema[k] for k in keys),
+                                      *(T.StructField(v, T.LongType()) for v in arrays.values())])
+    else:
+        return []
     loaded, length, month = [], None, None
     while day is not None and day <= through:
         today = read_partition(spark, staged_path, {"event_date": day}, staged_schema)

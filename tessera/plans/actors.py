@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tessera.functions import QUALITY_THRESHOLDS, classify
 from tessera.operators import scd
 from tessera.operators.cumulative import (Rule, cumulate_at, cumulate_backfill, cumulate_step,
-                                          load_cumulative, stage_facts)
+                                          stage_and_load)
 from tessera.operators.dedup import duplicate_keys, keep_first
 from tessera.operators.storage import new_location, read_partition, write_partition
 from tessera.operators.versions import VersionedTable
@@ -114,13 +114,8 @@ def actors_yearly_load(spark: SparkSession, root: str, through: int = THROUGH,
     staged credits, and replaces only its own year; a rerun resumes after
     the latest stored year.
     """
-    loc = location or new_location(spark, "actors")
-    staged, table = f"{loc}/actor_years", f"{loc}/table"
-    stage_facts(actor_years(credits(spark, root)), staged, "year")
-    load_cumulative(spark, staged, table, ["actorid"], "year", "current_year", through,
-                    ACTOR_RULES, ACTOR_SNAPSHOT)
-    return spark.read.schema(T.StructType([*ACTOR_SNAPSHOT, T.StructField("current_year", T.IntegerType())])) \
-        .parquet(table)
+    return stage_and_load(actor_years(credits(spark, root)), location or new_location(spark, "actors"),
+                          ["actorid"], "year", "current_year", through, ACTOR_RULES, ACTOR_SNAPSHOT)
 
 
 def actors_latest_snapshot(spark: SparkSession, root: str, through: int = THROUGH

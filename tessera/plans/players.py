@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import SCORING_THRESHOLDS, classify
 from tessera.operators import scd
-from tessera.operators.cumulative import Rule, cumulate_at, cumulate_backfill, load_cumulative, stage_facts
+from tessera.operators.cumulative import Rule, cumulate_at, cumulate_backfill, stage_and_load
 from tessera.operators.storage import new_location, read_partition, write_partition
 from tessera.sources import read_table
 
@@ -84,13 +84,9 @@ def players_seasonal_load(spark: SparkSession, root: str, through: int = THROUGH
     """Build the ``players`` table one season per step through ``through``
     and return every stored snapshot. A rerun resumes after the latest
     stored season."""
-    loc = location or new_location(spark, "players")
-    staged, table = f"{loc}/season_facts", f"{loc}/table"
-    stage_facts(season_facts(player_seasons(spark, root)), staged, "season")
-    load_cumulative(spark, staged, table, ["player_name"], "season", "current_season",
-                    through, PLAYER_RULES, PLAYER_SNAPSHOT)
-    return spark.read.schema(T.StructType([*PLAYER_SNAPSHOT, T.StructField("current_season", T.IntegerType())])) \
-        .parquet(table)
+    return stage_and_load(season_facts(player_seasons(spark, root)),
+                          location or new_location(spark, "players"), ["player_name"], "season",
+                          "current_season", through, PLAYER_RULES, PLAYER_SNAPSHOT)
 
 
 def players_latest(spark: SparkSession, root: str, through: int = THROUGH) -> DataFrame:

@@ -9,6 +9,7 @@ decimal digits wherever a job outputs them as text.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from tessera.functions import first_of_month, id_text
 from tessera.operators import activity, reduced
 from tessera.operators.sketches import top_k_frequent
-from tessera.operators.storage import new_location, read_stored, snapshot_at
+from tessera.operators.storage import (latest_period, new_location, read_partition, read_stored,
+                                       snapshot_at)
 from tessera.sources import read_table
 
 # The last day the daily loads and activity snapshots run through.
@@ -33,8 +35,12 @@ def user_keys() -> dict:
     return {"user_id": id_text("user_id")}
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "web_events")
+def _events(spark: SparkSession, root: str, after: dt.date | None = None) -> DataFrame:
+    """Page hits, or only those of the days after ``after``; the bound reaches the Parquet scan."""
+    events = read_table(spark, root, "web_events")
+    if after is None:
+        return events
+    return events.filter(F.col("event_time") >= F.lit(after + dt.timedelta(days=1)).cast("timestamp_ntz"))
 
 
 def device_browsers(spark: SparkSession, root: str) -> DataFrame:
@@ -81,51 +87,57 @@ def user_daily_active(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- date lists
 
 
-def _load_datelist_table(spark: SparkSession, active: DataFrame, name: str, keys: list[str],
-                         list_col: str, through: dt.date,
-                         location: str | None = None) -> str:
-    """Load a date-list table day by day. With the `location` of an earlier run,
-    the load resumes after its latest stored day."""
+def _load_datelist_table(spark: SparkSession, root: str, name: str, keys: list[str], list_col: str,
+                         active: Callable[[DataFrame], DataFrame], through: dt.date,
+                         location: str | None, reload_from: dt.date | None) -> DataFrame:
+    """Load a date-list table day by day and return the snapshot of ``through``.
+
+    With the ``location`` of an earlier run, only the hits of days after its
+    latest stored one are read and staged. Rows that arrived late for older
+    days are taken in by loading again from ``reload_from``.
+    """
     loc = location or new_location(spark, name)
     staged, table = f"{loc}/daily_active", f"{loc}/table"
-    activity.stage_daily(active, staged)
-    activity.load_datelists(spark, staged, table, keys, list_col, through)
-    return table
+    last = latest_period(spark, table, "date", dt.date)
+    if last is not None and reload_from is not None:
+        last = min(last, reload_from - dt.timedelta(days=1))
+    daily = active(_events(spark, root, last))
+    activity.stage_daily(daily, staged)
+    activity.load_datelists(spark, staged, table, keys, list_col, through,
+                            first=last and last + dt.timedelta(days=1))
+    stored = read_partition(spark, table, {"date": through})
+    if stored is None:  # no hits at all
+        stored = activity.datelist_snapshot(daily.filter("false"), keys, list_col, through)
+    return stored.select(*keys, list_col, F.col("date").cast("date").alias("date"))
 
 
 def users_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END,
-                     location: str | None = None) -> DataFrame:
+                     location: str | None = None, reload_from: dt.date | None = None) -> DataFrame:
     """Build users_cumulated one day at a time from the earliest event day
     and return the snapshot of ``through``."""
-    active = activity.daily_active(_events(spark, root), user_keys())
-    table = _load_datelist_table(spark, active, "users_cumulated", ["user_id"],
-                                 "dates_active", through, location)
-    return snapshot_at(spark, table, "date", through, kind=dt.date) \
-        .select("user_id", "dates_active", "date")
+    return _load_datelist_table(spark, root, "users_cumulated", ["user_id"], "dates_active",
+                                lambda hits: activity.daily_active(hits, user_keys()),
+                                through, location, reload_from)
 
 
 def user_devices_daily_load(spark: SparkSession, root: str,
-                            through: dt.date = SPAN_END,
-                            location: str | None = None) -> DataFrame:
+                            through: dt.date = SPAN_END, location: str | None = None,
+                            reload_from: dt.date | None = None) -> DataFrame:
     """Build user_devices_cumulated one day at a time and return the
     snapshot of ``through``."""
-    keys = ["user_id", "device_id", "browser_type"]
-    table = _load_datelist_table(spark, device_active_pairs(spark, root),
-                                 "user_devices_cumulated", keys,
-                                 "device_activity_datelist", through, location)
-    return snapshot_at(spark, table, "date", through, kind=dt.date) \
-        .select(*keys, "device_activity_datelist", "date")
+    return _load_datelist_table(spark, root, "user_devices_cumulated",
+                                ["user_id", "device_id", "browser_type"], "device_activity_datelist",
+                                lambda hits: device_active_pairs(spark, root, hits),
+                                through, location, reload_from)
 
 
 def hosts_daily_load(spark: SparkSession, root: str, through: dt.date = SPAN_END,
-                     location: str | None = None) -> DataFrame:
+                     location: str | None = None, reload_from: dt.date | None = None) -> DataFrame:
     """Build hosts_cumulated one day at a time; any hit counts, anonymous
     or not. Returns the snapshot of ``through``."""
-    active = activity.daily_active(_events(spark, root), HOST_KEYS)
-    table = _load_datelist_table(spark, active, "hosts_cumulated", ["host"],
-                                 "host_activity_datelist", through, location)
-    return snapshot_at(spark, table, "date", through, kind=dt.date) \
-        .select("host", "host_activity_datelist", "date")
+    return _load_datelist_table(spark, root, "hosts_cumulated", ["host"], "host_activity_datelist",
+                                lambda hits: activity.daily_active(hits, HOST_KEYS),
+                                through, location, reload_from)
 
 
 def hosts_advance_one_day(spark: SparkSession, root: str,
@@ -271,14 +283,17 @@ def host_activity_reduced_load(spark: SparkSession, root: str,
                                location: str | None = None) -> DataFrame:
     """Load host_activity_reduced day by day: per host and month, arrays of
     daily hits and daily distinct visitors over identified hits."""
-    daily = reduced.daily_metrics(_events(spark, root), HOST_KEYS)
     loc = location or new_location(spark, "host_activity_reduced")
     staged, table = f"{loc}/daily", f"{loc}/table"
-    daily.write.mode("overwrite").partitionBy("event_date").parquet(staged)
+    last = reduced.last_loaded_day(spark, table, "hit_array", "month")
+    activity.stage_daily(reduced.daily_metrics(_events(spark, root, last), HOST_KEYS), staged)
     reduced.load_month_arrays(spark, staged, table, ["host"],
                               {"hit_array": "hits", "unique_visitors": "unique_visitors"},
-                              through, "month")
-    return spark.read.parquet(table).select("host", "month", "hit_array", "unique_visitors")
+                              through, "month", last=last)
+    stored = read_stored(spark, table)
+    if stored is None:
+        stored = host_activity_reduced(spark, root, through)
+    return stored.select("host", "month", "hit_array", "unique_visitors")
 
 
 def month_arrays(daily: DataFrame, keys: list[str], arrays: dict[str, str], through: dt.date,
@@ -347,10 +362,15 @@ def array_metrics_load(spark: SparkSession, root: str, through: dt.date = SPAN_E
     by upsert on (user_id, month_start, metric_name)."""
     loc = location or new_location(spark, "array_metrics")
     staged, table = f"{loc}/daily", f"{loc}/table"
-    user_site_hits(_events(spark, root)).write.mode("overwrite").partitionBy("event_date").parquet(staged)
+    metric = {"metric_name": SITE_HITS}
+    last = reduced.last_loaded_day(spark, table, "metric_array", "month_start", metric)
+    activity.stage_daily(user_site_hits(_events(spark, root, last)), staged)
     reduced.load_month_arrays(spark, staged, table, ["user_id"], {"metric_array": "hits"},
-                              through, "month_start", {"metric_name": SITE_HITS}, "double")
-    return spark.read.parquet(table).filter(F.col("metric_name") == SITE_HITS) \
+                              through, "month_start", metric, "double", last=last)
+    stored = read_stored(spark, table)
+    if stored is None:
+        stored = array_metrics(spark, root, through)
+    return stored.filter(F.col("metric_name") == SITE_HITS) \
         .select("user_id", "month_start", "metric_name", "metric_array")
 
 
