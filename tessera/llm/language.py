@@ -149,8 +149,14 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents whose language the model recognises, in the same columns."""
-    judged = identify(docs, train_on(docs))
+    """The documents whose language the model recognises, in the same columns.
+
+    Where no document is labelled there is nothing to learn from, and all documents stay.
+    """
+    model = train_on(docs)
+    if model is None:
+        return docs
+    judged = identify(docs, model)
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
     return judged.filter(known).select([F.col(f"`{c}`") for c in docs.columns])
 

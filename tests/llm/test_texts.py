@@ -50,6 +50,12 @@ TEXTS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def own_seed():
+    """Every test draws the same texts, whichever ran before."""
+    PICK.seed(7)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, f"extra {i}") for i, t in enumerate(TEXTS)]
@@ -212,6 +218,7 @@ def test_languages_of_odd_texts(spark, docs, none):
     got = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
     assert got[0] == got[1] == got[2] == "und" and got[12] in ("en", "de")
     assert language.with_known_language(none.withColumn("lang", F.lit("en"))).count() == 0
+    assert language.with_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(TEXTS)
 
 
 def test_scores_prefer_the_target(spark):
