@@ -122,13 +122,14 @@ def conform_schema(df: DataFrame, table: str | T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def enum_violations(df: DataFrame, domains: dict[str, tuple] = ENUM_DOMAINS) -> DataFrame:
+def enum_violations(df: DataFrame, domains: dict[str, tuple] = ENUM_DOMAINS,
+                    null_allowed: bool = False) -> DataFrame:
     """Rows per enum column and value outside its allowed domain, NULL
-    included, as (column, value, n_rows)."""
+    included unless allowed, as (column, value, n_rows)."""
     parts = []
     for col, allowed in domains.items():
         if col in df.columns:
-            bad = df.filter(F.col(col).isNull() | ~F.col(col).isin(*allowed))
+            bad = df.filter((F.col(col).isNull() & (not null_allowed)) | ~F.col(col).isin(*allowed))
             parts.append(bad.groupBy(F.col(col).alias("value"))
                          .agg(F.count(F.lit(1)).alias("n_rows"))
                          .select(F.lit(col).alias("column"), "value", "n_rows"))
@@ -139,7 +140,8 @@ def enum_violations(df: DataFrame, domains: dict[str, tuple] = ENUM_DOMAINS) ->
 
 
 def constraint_violations(df: DataFrame, keys: list[str],
-                          domains: dict[str, tuple] | None = None) -> DataFrame:
+                          domains: dict[str, tuple] | None = None,
+                          null_allowed: bool = False) -> DataFrame:
     """What a database with a primary key and enum types would reject:
     repeated key values, key values with a NULL part and enum values
     outside their domain, as (violation, key_value, n_rows).
@@ -157,7 +159,7 @@ def constraint_violations(df: DataFrame, keys: list[str],
     nul = g.filter(any_null).select(F.lit("null_key").alias("violation"),
                                     text.alias("key_value"), "n_rows")
     out = dup.unionByName(nul)
-    enums = enum_violations(df, domains or ENUM_DOMAINS)
+    enums = enum_violations(df, domains or ENUM_DOMAINS, null_allowed)
     if enums is not None:
         out = out.unionByName(enums.select(
             F.concat(F.lit("enum:"), F.col("column")).alias("violation"),

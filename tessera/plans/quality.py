@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.publishing import publish
 from tessera.operators.schema import OUTPUT_SCHEMAS, conform_schema
+from tessera.operators.storage import new_location
 from tessera.plans import actors, games, players, web
 from tessera.sources import read_table
 
@@ -23,6 +25,20 @@ SOURCE_KEYS = {
 }
 
 
+# Declared key of each output table.
+OUTPUT_KEYS = {
+    "actors": ["actorid", "current_year"],
+    "actors_history_scd": ["actorid", "start_date"],
+    "players": ["player_name", "current_season"],
+    "fct_game_details": ["dim_game_date", "dim_team_id", "dim_player_id"],
+    "users_cumulated": ["user_id", "date"],
+    "user_devices_cumulated": ["user_id", "device_id", "browser_type", "date"],
+    "hosts_cumulated": ["host", "date"],
+    "host_activity_reduced": ["host", "month"],
+    "array_metrics": ["user_id", "month_start", "metric_name"],
+}
+
+
 def key_text(parts: list[str]) -> Column:
     """Key parts as text joined by '|', NULL written as empty."""
     return F.concat_ws("|", *[F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts])
@@ -77,3 +93,11 @@ def output_schema_conform(spark: SparkSession, root: str) -> DataFrame:
             F.lit(len(OUTPUT_SCHEMAS[name].fields)).alias("n_columns"), "n_rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def warehouse_publish(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Build all output tables, check each against its key and class values,
+    and publish those that pass. At the ``location`` of an earlier run, the
+    published version of a failing table stays."""
+    tables = {name: conform_schema(df, name) for name, df in computed_outputs(spark, root).items()}
+    return publish(tables, OUTPUT_KEYS, location or new_location(spark, "warehouse"))
