@@ -14,6 +14,7 @@ can be read alone and a block unpacks as one numpy operation.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable, Iterator
 
@@ -28,6 +29,8 @@ from tessera.llm.texts import PLAIN, WordIds, plain_pattern, slices, table, toke
 from tessera.operators.storage import new_location
 
 END_ID = 0
+#: Words whose ids a Python worker keeps.
+KEPT_WORDS = 600_000
 #: How byte-level tokenizers split a text before merging.
 SPLIT = (
     r" ?[\p{L}]+|'(?:[stmd]|re|ve|ll)| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
@@ -59,7 +62,9 @@ def unpack(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(each, axis=1, bitorder="little").view("<u4").ravel()
 
 
+@functools.cache
 def _encoder(content: str) -> Callable[[pa.Array], pa.ListArray]:
+    """One encoder for all tasks of a Python worker, since they meet the same words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
@@ -76,6 +81,7 @@ def _encoder(content: str) -> Callable[[pa.Array], pa.ListArray]:
         return [np.array(c.ids, "<i4").tobytes() for c in coded]
 
     ids = WordIds(encode)
+    ids.MOST_WORDS = KEPT_WORDS
     return lambda texts: ids([split(t) for t in texts.to_pylist()])
 
 
