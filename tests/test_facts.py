@@ -79,9 +79,13 @@ def test_bucketed_join_has_no_shuffle(spark, sf001):
 
 
 def test_lookup_tables_are_broadcast(spark, sf001):
-    t = matches.MatchTables(spark, sf001)
-    plan = _plan(t.named_medals())
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, plan
+    # without Spark's own choice of small sides, only the job's can broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(matches.MatchTables(spark, sf001).named_medals())
+        assert plan.count("BroadcastHashJoin") == 2, plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_sort_layouts_hold_the_same_rows(spark, sf001):

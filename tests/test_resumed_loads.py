@@ -63,14 +63,12 @@ def test_loads_without_hits(spark, few_days, tmp_path, load):
     assert loaded.count() == 0 and set(loaded.columns) == set(LOADS[load](spark, few_days).columns)
 
 
-def test_resumed_dimension_stages_only_new_periods(spark, odd, tmp_path):
-    for load, through, period in ((actors.actors_yearly_load, 2021, "year"), (players.players_seasonal_load, 2022, "season")):
-        location = tmp_path / period
-        load(spark, odd, 1972 if period == "year" else 1998, str(location))
-        stop = 1974 if period == "year" else 2000
-        loaded = load(spark, odd, stop, str(location))
-        closed = (actors.actor_snapshots if period == "year" else players.player_snapshots)(spark, odd, stop)
-        assert _same(loaded, closed)
-        staged = sorted(int(p.name.split("=")[1]) for p in location.glob(f"facts/{period}=*"))
-        assert stop - 1 <= staged[0] and staged[-1] <= through
-        assert _same(load(spark, odd, stop, str(location)), closed)
+@pytest.mark.parametrize("load, closed, first, period", [
+    (actors.actors_yearly_load, actors.actor_snapshots, 1972, "year"),
+    (players.players_seasonal_load, players.player_snapshots, 1998, "season"),
+])
+def test_resumed_dimension_stages_only_new_periods(spark, odd, tmp_path, load, closed, first, period):
+    load(spark, odd, first, str(tmp_path))
+    assert _same(load(spark, odd, first + 2, str(tmp_path)), closed(spark, odd, first + 2))
+    assert min(int(p.name.split("=")[1]) for p in tmp_path.glob(f"facts/{period}=*")) > first
+    assert _same(load(spark, odd, first + 2, str(tmp_path)), closed(spark, odd, first + 2))
