@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import reduced
 from tessera.plans import web
+from tessera.sources import read_table
 
 
 def metric_daily_totals(spark: SparkSession, root: str, through: dt.date = web.SPAN_END) -> DataFrame:
@@ -57,3 +58,22 @@ def browser_switches(active: DataFrame) -> DataFrame:
     return compared.filter(F.col("browsers_before") != F.col("browsers_after")).select(
         "user_id", F.col("event_date").alias("switch_date"), "previous_date",
         "browsers_before", "browsers_after")
+
+
+def signups_by_first_referrer(spark: SparkSession, root: str) -> DataFrame:
+    """Which sites bring users who sign up: users, sign-ups and mean hours to the first one, by source.
+
+    A user's source is the site in the referrer of the earliest hit, or
+    'direct'. One aggregation per user finds it and the first sign-up.
+    """
+    site = F.lower(F.regexp_extract(F.coalesce("referrer", F.lit("")), r"(?s)^(?:(?!://).)*+://([^/?#]*+)", 1))
+    named = F.coalesce(F.contains(F.col("referrer"), F.lit("://")), F.lit(False))
+    signup = F.regexp_extract("url", r"(?s)^([^?#]*+)", 1) == "/signup"
+    hits = read_table(spark, root, "web_events").filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.struct("event_time", F.when(named, site).otherwise("direct").alias("source")).alias("hit"),
+        F.when(signup, F.col("event_time")).alias("signup"))
+    users = hits.groupBy("user_id").agg(F.min("hit").alias("first"), F.min("signup").alias("signup"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("first.event_time"), F.col("signup")) / 3.6e9
+    return users.groupBy(F.col("first.source").alias("source")).agg(
+        F.count(F.lit(1)).alias("n_users"), F.count("signup").alias("n_signups"),
+        (F.count("signup") / F.count(F.lit(1))).alias("signup_share"), F.avg(hours).alias("mean_hours"))

@@ -15,6 +15,7 @@ from tests.conftest import data_dir
 JOBS = {
     "metric_daily_totals": usage.metric_daily_totals,
     "user_retention_cohorts": usage.user_retention_cohorts,
+    "signups_by_first_referrer": usage.signups_by_first_referrer,
     "device_browser_switches": usage.device_browser_switches,
     "team_season_standings": games.team_season_standings,
 }
