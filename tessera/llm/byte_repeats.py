@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import Tokens, repeated_spans
+from tessera.llm.repeats import Reader, Tokens, repeated_spans
 from tessera.llm.rolling import BYTE_VALUES, Parts
 from tessera.llm.texts import table
 
@@ -38,11 +38,12 @@ def anchors(text: bytes, size: int = WINDOW) -> Tokens:
         least = _least(part & ~place | np.arange(len(part), dtype=np.uint64), width)
         found.append((least & place).astype(np.int64) + at)
     if not found:
-        return Tokens(values, *[np.zeros(0, np.int64)] * 2, names[:0])
+        none = np.zeros(0, np.int64)
+        return Tokens(values, none, none, names[:0], none)
     of = np.concatenate(found)
     first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
     last = np.r_[first[1:], len(of)] - 1
-    return Tokens(values, last, first + size, names[of[first]])
+    return Tokens(values, last, first + size, names[of[first]], of[first] + ANCHOR // 2)
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -53,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     binary, as is `text` here. Null and empty texts have no bytes. Existing
     columns of the new names are replaced.
     """
-    found = repeated_spans(docs, anchors, len, size)
+    found = repeated_spans(docs, Reader(lambda text: anchors(text, size), len, b""), size)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []

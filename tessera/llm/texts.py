@@ -55,9 +55,9 @@ def append_columns(
     return docs.toDF(*map(str, range(len(docs.columns)))).mapInArrow(run, T.StructType([*docs.schema.fields, *added.fields]))
 
 
-def slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
-    """`batch` in parts of about SLICE_BYTES of its column `at`."""
-    ends = np.cumsum(_sizes(batch.column(at))) // SLICE_BYTES
+def slices(batch: pa.RecordBatch, at: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts of about `size` bytes of its column `at`."""
+    ends = np.cumsum(_sizes(batch.column(at))) // size
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
     for a, b in itertools.pairwise(cuts):
         if b > a:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.repeats import Tokens, repeated_spans
+from tessera.llm.repeats import Reader, Tokens, repeated_spans
 from tessera.llm.rolling import mix, word_bounds, word_hashes
 from tessera.llm.texts import table
 
@@ -60,11 +60,12 @@ def symbols(text: bytes) -> Tokens:
     """The words of a text and the symbols they are compressed to."""
     words = word_hashes(np.frombuffer(text, np.uint8))
     if not len(words):
-        return Tokens(words, *[np.zeros(0, np.int64)] * 2, words)
+        none = np.zeros(0, np.int64)
+        return Tokens(words, none, none, words, none)
     names, start, stop = _name_runs(words)
     for turn in range(1, PAIRINGS + 1):
         names, start, stop = _name_pairs(names, start, stop, turn)
-    return Tokens(words, start, stop, names)
+    return Tokens(words, start, stop, names, (start + stop) // 2)
 
 
 def remove_spans(text: bytes, spans: list[dict]) -> str:
@@ -83,7 +84,8 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     document with a smaller doc_id. `kept` joins the other words by one space.
     Null and empty texts have no words.
     """
-    found = repeated_spans(docs.select("doc_id", "text"), symbols, lambda text: len(text.split()), size)
+    read = Reader(symbols, lambda text: len(text.split()), b" ")
+    found = repeated_spans(docs.select("doc_id", "text"), read, size)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)

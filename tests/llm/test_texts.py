@@ -19,6 +19,7 @@ from tessera.llm import (
     language,
     lm_scoring,
     near_duplicates,
+    repeats,
     token_files,
     url_filter,
     word_repeats,
@@ -101,6 +102,19 @@ def test_every_window_of_words_holds_a_symbol():
         assert ((tokens.start >= starts) & (tokens.stop <= starts + 50)).any(1).all()
 
 
+def test_anchors_do_not_depend_on_the_texts_around():
+    texts = [_prose(80).encode() for _ in range(5)]
+    for read in (
+        repeats.Reader(byte_repeats.anchors, len, b""),
+        repeats.Reader(word_repeats.symbols, lambda text: len(text.split()), b" "),
+    ):
+        together = repeats._Windows(texts, read, 50)
+        for i, text in enumerate(texts):
+            alone, here = repeats._Windows([text], read, 50), together.doc == i
+            assert len(alone.key) and (alone.key == together.key[here]).all()
+            assert (alone.context == together.context[here]).all() and (alone.sides() == together.sides()[here]).all()
+
+
 @pytest.mark.parametrize("block_words", [1, 1_000_000])
 def test_decontamination(spark, docs, none, block_words):
     items = [(1, " ".join(PASSAGE.split()[20:60])), (2, "One, TWO three!"), (3, None), (4, ""), (None, "same same")]
