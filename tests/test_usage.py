@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.cumulative import cumulate_at, cumulate_backfill
 from tessera.plans import actors, games, players, reference_sql, usage, web
+from tessera.sources.tables import INPUT_SCHEMAS
 from tests.compare import assert_matches_sql
 from tests.conftest import data_dir
 
@@ -60,3 +62,14 @@ def test_one_snapshot_needs_no_others(spark, odd):
         assert alone.exceptAll(among).count() == among.exceptAll(alone).count() == 0
     for report in (actors.actors_latest_snapshot, players.players_latest_snapshot, players.star_player_growth):
         assert "Generate" not in report(spark, odd)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_hits_meet_by_numbers_alone(spark):
+    schema = INPUT_SCHEMAS["web_events"]
+    at = dt.datetime(2023, 1, 1)
+    rows = [("a", None, 1, 2, "h", at), (None, "a", 1, 2, "h", at), ("a", None, 1, None, "h", at),
+            ("a", None, None, 1, "h", at), (None,) * 6, (None,) * 6, (None,) * 6]
+    rows = [tuple(Decimal(v) if isinstance(v, int) else v for v in r) for r in rows]
+    copies = web._row_copies(spark.createDataFrame(rows, schema))
+    assert {f.dataType.simpleString() for f in copies.schema} == {"bigint"}
+    assert sorted(r["_copies"] for r in copies.collect()) == [1, 1, 1, 1, 3]
