@@ -11,4 +11,4 @@ WITH active AS (
 SELECT cohort_date, CAST(day - cohort_date AS int) AS days_since_first, cohort_size,
        COUNT(*) AS n_active, COUNT(*) / cohort_size AS retention
 FROM active JOIN firsts USING (user_id) JOIN sizes USING (cohort_date)
-GROUP BY ALL
+GROUP BY cohort_date, day, cohort_size
