@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -172,19 +171,13 @@ def decode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     The file names no decoder, so the tokens stand with a space between them.
     """
-
-    def prepare():
-        known = Tokenizer.from_str(tokenizer)
-        tokens = pa.array([known.id_to_token(i) for i in range(known.get_vocab_size())])
-
-        def join(ids: pa.ListArray) -> list[pa.Array]:
-            flat = tokens.take(ids.flatten())
-            ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
-            return [pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), " ")]
-
-        return join
-
-    return append_columns(docs, "decoded string", prepare, "ids")
+    known = Tokenizer.from_str(tokenizer)
+    names = [known.id_to_token(i) or "" for i in range(known.get_vocab_size())]
+    # one string, which Spark splits once while it plans; no token holds the zero character. Spark looks the
+    # tokens up itself, so that no second Python worker stands beside that of `encode`
+    tokens = F.split(F.lit("\0".join(names)), "\0")
+    text = F.array_join(F.transform("ids", lambda i: F.get(tokens, i)), " ")
+    return docs.withColumn("decoded", text)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

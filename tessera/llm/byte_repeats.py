@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.repeats import Reader, Tokens, repeated_spans
 from tessera.llm.rolling import BYTE_VALUES, Parts
-from tessera.llm.texts import table
+from tessera.llm.texts import in_slices, table
 
 WINDOW = 50
 #: Each window is anchored at the first of its strings of ANCHOR bytes with the least hash.
@@ -65,7 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         return pa.array(out, pa.binary())
 
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
-    kept = F.arrow_udf(cut, "binary")("text", "spans")
+    kept = F.arrow_udf(in_slices(cut), "binary")("text", "spans")
     return found.withColumns({"n_bytes": F.col("n_tokens"), "n_removed": removed, "kept": kept}).drop("n_tokens")
 
 
@@ -77,7 +77,7 @@ def without_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     found = remove_repeated_bytes(docs, size)
     cut = F.col("n_removed") > 0
-    text = F.when(cut, F.arrow_udf(_readable, "string")("kept")).otherwise(F.col("text").cast("string"))
+    text = F.when(cut, F.arrow_udf(in_slices(_readable), "string")("kept")).otherwise(F.col("text").cast("string"))
     left = found.withColumn("text", text).filter(~cut | F.col("text").rlike(r"\S"))
     return left.select([F.col(f"`{c}`") for c in docs.columns])
 

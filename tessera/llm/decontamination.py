@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import table
+from tessera.llm.texts import in_slices, table
 
 WINDOW = 13
 #: A document is contaminated when at least one word in so many is hit.
@@ -217,7 +217,7 @@ def _judge(automaton: ItemAutomaton):
             found = list(map(merge_judgements, columns[1].to_pylist(), found))
         return pa.array(found, _arrow_result())
 
-    return F.arrow_udf(judge, _RESULT)
+    return F.arrow_udf(in_slices(judge), _RESULT)
 
 
 def _arrow_result() -> pa.DataType:
@@ -261,7 +261,7 @@ def remove_contamination(
     clean = judged.filter((hit == 0) | (hit * one_in < F.col("contamination.n_words")))
     whole = clean.filter(hit == 0).drop("contamination")
     cut = clean.filter(hit > 0).withColumn(
-        "text", F.arrow_udf(_cut, "string")(F.col("text").cast("binary"), F.col("contamination.spans"))
+        "text", F.arrow_udf(in_slices(_cut), "string")(F.col("text").cast("binary"), F.col("contamination.spans"))
     )
     return whole.unionByName(cut.drop("contamination"))
 

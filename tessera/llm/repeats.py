@@ -19,6 +19,7 @@ text that no other document has costs only the names.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.rolling import Parts, mix
-from tessera.llm.texts import slices
+from tessera.llm.texts import in_slices, slices
 from tessera.operators.storage import new_location
 
 #: Bytes of text that are searched at once: enough to share the fixed cost of a step among many short texts.
@@ -172,20 +173,24 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rest = docs.drop("doc_id", "text", "n_tokens", "spans")
     others = F.struct(*[F.col(f"`{c}`") for c in rest.columns]) if rest.columns else F.lit(None).cast("int")
+    plain = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     # every step reads all columns, so that the documents are shuffled once for all of them
-    whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), others.alias("others"))
+    packed = F.arrow_udf(in_slices(_packed), "binary")(F.col("text").cast("binary"))
+    whole = docs.select("doc_id", packed.alias("text"), others.alias("others"))
 
     def rows(of: Callable, *names: str) -> Callable:
         """One output row for each value that `of` gives for a document."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, 1, _TEXT_BYTES):
+                # texts come packed from a shuffle, which also brings the lists
+                for part in _unpacked(batch) if batch.num_columns > 2 else slices(batch, 1, _TEXT_BYTES):
                     lists = part.columns[3:]
                     wanted = _any(lists) if lists else np.ones(len(part), bool)
                     windows = _Windows(_texts(part.column(1), wanted), read, size)
                     doc, *values = of(windows, *lists)
-                    _, at = np.unique(_within(values[-1], doc), return_index=True)
+                    # in document order, since neighbours with the same doc_id take less room in a shuffle
+                    at = np.sort(np.unique(_within(values[-1], doc), return_index=True)[1])
                     columns = [pa.array(v[at].view(np.int64)) for v in values[: len(names)]]
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(doc[at])), *columns], ["doc_id", *names]
@@ -205,7 +210,7 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1, _TEXT_BYTES):
+            for part in _unpacked(batch):
                 flags, later = part.columns[3:]
                 w = _Windows(_texts(part.column(1), _any([flags, later])), read, size)
                 gone = w.holding(w.flagged(flags, _REPEATED))
@@ -224,7 +229,7 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
         same = Window.partitionBy(*group)
         return F.min(column).over(same) != F.max(column).over(same)
 
-    named = whole.select("doc_id", "text").mapInArrow(rows(anchors, "key"), f"doc_id {id_type}, key bigint")
+    named = plain.mapInArrow(rows(anchors, "key"), f"doc_id {id_type}, key bigint")
     named = named.withColumn("shared", several("doc_id", "key"))
     shared = per_document(named.filter("shared"), F.shiftright("key", 32).cast("int"), "names")
     columns = ["key", "sides", "context"]
@@ -257,6 +262,18 @@ def _any(lists: list[pa.Array]) -> np.ndarray:
     return np.sum(sizes, axis=0) > 0
 
 
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts in a shorter form, for shuffles."""
+    return pa.array([None if t is None else zlib.compress(t, 1) for t in texts.to_pylist()], pa.binary())
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of `batch` with the texts that `_packed` shortened, in column 1, as they were."""
+    for part in slices(batch, 1, _TEXT_BYTES):
+        texts = [None if t is None else zlib.decompress(t) for t in part.column(1).to_pylist()]
+        yield from slices(part.set_column(1, "text", pa.array(texts, pa.binary())), 1, _TEXT_BYTES)
+
+
 def _texts(texts: pa.Array, wanted: np.ndarray) -> list[bytes]:
     """The wanted texts, and empty ones in place of the others."""
     return [text if text and w else b"" for text, w in zip(texts.to_pylist(), wanted.tolist(), strict=True)]

@@ -64,6 +64,17 @@ def slices(batch: pa.RecordBatch, at: int, size: int = SLICE_BYTES) -> Iterator[
             yield batch.slice(a, b - a)
 
 
+def in_slices(compute: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """A function of Arrow columns, by texts in the first one, that works on about SLICE_BYTES of them at once."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays(list(columns), list(map(str, range(len(columns)))))
+        found = [compute(*part.columns) for part in slices(batch, 0)]
+        return pa.concat_arrays(found) if found else compute(*columns)
+
+    return run
+
+
 def _sizes(array: pa.Array) -> np.ndarray:
     """Bytes of each value of a string, binary or int list column."""
     if pa.types.is_list(array.type):

@@ -6,7 +6,8 @@ alone: one half of all symbols may only begin a pair, the other half only end
 one. A new name is a hash of what it stands for, so it is the same in every
 task without a table of names. Equal passages thus end up with equal symbols
 but for a few words at their ends, and every window of 50 words holds a whole
-symbol. Shared symbols reveal the repeats.
+symbol. Each window is anchored at the one of its symbols with the least hash, so
+that few symbols stand for all windows. Shared anchors reveal the repeats.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.repeats import Reader, Tokens, repeated_spans
 from tessera.llm.rolling import mix, word_bounds, word_hashes
-from tessera.llm.texts import table
+from tessera.llm.texts import in_slices, table
 
 WINDOW = 50
 #: Runs of up to RUN equal words become one symbol, then PAIRINGS rounds merge pairs. What a
 #: round can change at an end of a window is the longest symbol before it: 3 + 3 + 6 + 12 words.
 RUN, PAIRINGS = 3, 3
+#: Symbols are ordered by the upper bits of their hashes and then by place.
+_PLACE = np.uint64((1 << 30) - 1)
 
 
 def _name_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,16 +59,37 @@ def _name_pairs(
     return names[keep], low[keep], high[keep]
 
 
-def symbols(text: bytes) -> Tokens:
-    """The words of a text and the symbols they are compressed to."""
+def _least(ranks: np.ndarray, first: np.ndarray, last: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` places, the least rank among the ranges (first to last) that hold it."""
+    # two overlapping stretches of a power of two cover a range, and are then halved down to single places
+    level = np.frexp((last - first + 1).astype(float))[1] - 1
+    found = np.full((int(level.max(initial=0)) + 1, count), np.iinfo(np.uint64).max, np.uint64)
+    for start in (first, last + 1 - (1 << level)):
+        np.minimum.at(found.reshape(-1), level * count + start, ranks)
+    for k in range(len(found) - 1, 0, -1):
+        half = 1 << (k - 1)
+        np.minimum(found[k - 1], found[k], out=found[k - 1])
+        np.minimum(found[k - 1, half:], found[k, :-half], out=found[k - 1, half:])
+    return found[0]
+
+
+def symbols(text: bytes, size: int = WINDOW) -> Tokens:
+    """The words of a text, and for each symbol that anchors windows what these have in common."""
     words = word_hashes(np.frombuffer(text, np.uint8))
-    if not len(words):
-        none = np.zeros(0, np.int64)
-        return Tokens(words, none, none, words, none)
+    none = np.zeros(0, np.int64)
+    if len(words) < size:
+        return Tokens(words, none, none, words[:0], none)
     names, start, stop = _name_runs(words)
     for turn in range(1, PAIRINGS + 1):
         names, start, stop = _name_pairs(names, start, stop, turn)
-    return Tokens(words, start, stop, names, (start + stop) // 2)
+    first, last = np.maximum(stop - size, 0), np.minimum(start, len(words) - size)
+    held = np.flatnonzero(first <= last)
+    names, at, first, last = names[held], (start[held] + stop[held]) // 2, first[held], last[held]
+    ranks = mix(names) & ~_PLACE | np.arange(len(names), dtype=np.uint64)
+    of = (_least(ranks, first, last, len(words) - size + 1) & _PLACE).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+    last = np.r_[first[1:], len(of)] - 1
+    return Tokens(words, last, first + size, names[of[first]], at[of[first]])
 
 
 def remove_spans(text: bytes, spans: list[dict]) -> str:
@@ -84,7 +108,7 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     document with a smaller doc_id. `kept` joins the other words by one space.
     Null and empty texts have no words.
     """
-    read = Reader(symbols, lambda text: len(text.split()), b" ")
+    read = Reader(lambda text: symbols(text, size), lambda text: len(text.split()), b" ")
     found = repeated_spans(docs.select("doc_id", "text"), read, size)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -97,7 +121,7 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         F.col("n_tokens").alias("n_words"),
         removed.alias("n_removed"),
         "spans",
-        F.arrow_udf(cut, "string")("text", "spans").alias("kept"),
+        F.arrow_udf(in_slices(cut), "string")("text", "spans").alias("kept"),
     )
 
 

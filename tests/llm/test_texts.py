@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tessera.llm import (
     url_filter,
     word_repeats,
 )
-from tessera.llm.texts import tokenizer_file
+from tessera.llm.texts import in_slices, tokenizer_file
 
 PICK = random.Random(5)
 
@@ -102,6 +104,23 @@ def test_every_window_of_words_holds_a_symbol():
         assert ((tokens.start >= starts) & (tokens.stop <= starts + 50)).any(1).all()
 
 
+def test_few_symbols_anchor_all_windows_of_words():
+    tokens = word_repeats.symbols(_prose(3000).encode())
+    assert 0 < len(tokens.name) < len(tokens.values) / 5
+
+
+def test_columns_in_slices():
+    seen = []
+
+    def double(texts: pa.Array) -> pa.Array:
+        seen.append(len(texts))
+        return pc.binary_join_element_wise(texts, texts, "")
+
+    texts = pa.array(["a" * 900_000, None, "b" * 900_000, "c" * 900_000, ""])
+    assert in_slices(double)(texts).equals(double(texts)) and max(seen[:-1]) < len(texts)
+    assert len(in_slices(double)(texts[:0])) == 0
+
+
 def test_anchors_do_not_depend_on_the_texts_around():
     texts = [_prose(80).encode() for _ in range(5)]
     for read in (
