@@ -19,7 +19,6 @@ text that no other document has costs only the names.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.rolling import Parts, mix
-from tessera.llm.texts import in_slices, slices
+from tessera.llm.texts import packed, slices, unpacked
 from tessera.operators.storage import new_location
 
 #: Bytes of text that are searched at once: enough to share the fixed cost of a step among many short texts.
@@ -175,8 +174,7 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
     others = F.struct(*[F.col(f"`{c}`") for c in rest.columns]) if rest.columns else F.lit(None).cast("int")
     plain = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     # every step reads all columns, so that the documents are shuffled once for all of them
-    packed = F.arrow_udf(in_slices(_packed), "binary")(F.col("text").cast("binary"))
-    whole = docs.select("doc_id", packed.alias("text"), others.alias("others"))
+    whole = docs.select("doc_id", packed(F.col("text")).alias("text"), others.alias("others"))
 
     def rows(of: Callable, *names: str) -> Callable:
         """One output row for each value that `of` gives for a document."""
@@ -262,16 +260,11 @@ def _any(lists: list[pa.Array]) -> np.ndarray:
     return np.sum(sizes, axis=0) > 0
 
 
-def _packed(texts: pa.Array) -> pa.Array:
-    """Texts in a shorter form, for shuffles."""
-    return pa.array([None if t is None else zlib.compress(t, 1) for t in texts.to_pylist()], pa.binary())
-
-
 def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of `batch` with the texts that `_packed` shortened, in column 1, as they were."""
+    """Parts of `batch` with the packed texts in column 1 as they were."""
     for part in slices(batch, 1, _TEXT_BYTES):
-        texts = [None if t is None else zlib.decompress(t) for t in part.column(1).to_pylist()]
-        yield from slices(part.set_column(1, "text", pa.array(texts, pa.binary())), 1, _TEXT_BYTES)
+        texts = pa.array(unpacked(part.column(1)), pa.binary())
+        yield from slices(part.set_column(1, "text", texts), 1, _TEXT_BYTES)
 
 
 def _texts(texts: pa.Array, wanted: np.ndarray) -> list[bytes]:

@@ -7,12 +7,14 @@ import itertools
 import os
 import re
 import unicodedata
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text that a Python worker handles at once; a longer text stands alone.
@@ -75,6 +77,20 @@ def in_slices(compute: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
     return run
 
 
+def packed(text: Column) -> Column:
+    """A text column in a shorter form, for shuffles."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else zlib.compress(t, 1) for t in texts.to_pylist()], pa.binary())
+
+    return F.arrow_udf(in_slices(pack), "binary")(text.cast("binary"))
+
+
+def unpacked(texts: pa.Array | pa.ChunkedArray) -> list[bytes | None]:
+    """The texts that `packed` shortened."""
+    return [None if t is None else zlib.decompress(t) for t in texts.to_pylist()]
+
+
 def _sizes(array: pa.Array) -> np.ndarray:
     """Bytes of each value of a string, binary or int list column."""
     if pa.types.is_list(array.type):

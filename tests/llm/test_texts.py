@@ -272,6 +272,23 @@ def test_scores_count_single_words_in_new_pairs(spark):
     assert got[10] > 0.3 > -0.3 > got[11]
 
 
+def test_scores_do_not_depend_on_groups(spark, monkeypatch):
+    rows = [(i // 2 if i < 8 else i, _prose(60, 50)) for i in range(30)] + [(None, _prose(9, 50)), (40, None)]
+    rows = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = []
+    for size in (10**9, 500):
+        monkeypatch.setattr(lm_scoring, "GROUP_BYTES", size)
+        got = lm_scoring.score(rows, rows.filter("doc_id < 10")).collect()
+        assert len(got) == 28
+        found.append({r.doc_id: (r.n_ngrams, r.score and round(r.score, 9)) for r in got})
+    assert found[0] == found[1] and found[0][40] == (0, None) and found[0][0][0] == 122
+
+
+def test_counts_as_bytes():
+    for values in ([0, 0], [1, 255, 256], [2**47, 3]):
+        assert lm_scoring._from_bytes(lm_scoring._to_bytes(np.array(values)), len(values)).tolist() == values
+
+
 def test_fingerprints(spark, docs):
     prints = fingerprints.fingerprint(docs, ["doc_id"])
     got = {r.doc_id: r.fingerprint for r in prints.collect()}
