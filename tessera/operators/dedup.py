@@ -37,3 +37,26 @@ def keep_first(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFr
 def whole_row_order(df: DataFrame, exclude: list[str] = ()) -> list[Column]:
     """A total order over all columns, NULLs last, for deterministic picks."""
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in exclude]
+
+
+# Rows that one task combines at a time, about.
+ROWS_PER_TASK = 200_000
+
+
+def combine_spread(rows: DataFrame, keys: list[str], *results: Column, day: str | None = None
+                   ) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*results)`` for keys that few rows share.
+
+    Combining such rows before they are shuffled would fill a task's memory
+    with nearly all rows of its input file. So they are shuffled first, to
+    tasks whose number grows with the rows. With ``day``, one of the keys, a
+    task gets few days, so that a table stored by day has few files.
+    """
+    counts = rows.groupBy(*([day] if day else [])).count()
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    tasks, parts = (int(n or 0) // ROWS_PER_TASK + 1 for n in (total, most))
+    if not day:
+        return rows.repartition(tasks, *keys).groupBy(*keys).agg(*results)
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts))
+    spread = rows.withColumn("_part", part).repartition(tasks, day, "_part")
+    return spread.groupBy(*keys, "_part").agg(*results).drop("_part")

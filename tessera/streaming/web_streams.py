@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import id_text
+from tessera.operators.dedup import combine_spread
 from tessera.operators.storage import new_location, read_stored
 from tessera.sources import stream_table
 from tessera.streaming.landing import (land_batch, landed, overwrite_partitions, read_result,
@@ -45,15 +46,17 @@ def maintain_distinct_metrics(stream: DataFrame, groups: list[str], distinct_col
     partials_path, result_path = f"{location}/partials", f"{location}/result"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*groups, distinct_col).agg(F.count(F.lit(1)).alias("hits"))
+        keys = [*groups, distinct_col]
+        partial = combine_spread(batch, keys, F.count(F.lit(1)).alias("hits"), day=day_col)
         land_batch(partial, batch_id, partials_path, day_col)
         spark = batch.sparkSession
         days = touched_values(spark, partials_path, batch_id, day_col)
         if not days:
             return
         rows = landed(spark, partials_path).filter(F.col(day_col).isin(days))
-        result = rows.groupBy(*groups).agg(F.sum("hits").cast("long").alias("hits"),
-                                           F.count_distinct(distinct_col).alias("_distinct"))
+        each = combine_spread(rows, keys, F.sum("hits").alias("hits"), day=day_col)
+        result = each.groupBy(*groups).agg(F.sum("hits").cast("long").alias("hits"),
+                                           F.count(distinct_col).alias("_distinct"))
         overwrite_partitions(result, result_path, day_col)
 
     run_available(stream, process, f"{location}/checkpoint")
@@ -176,8 +179,8 @@ def _land_user_hits(spark: SparkSession, root: str, name: str,
                     F.to_date("event_time").alias("event_date")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("user_id", "event_date", "event_time", "host", "device_id") \
-            .agg(F.count(F.lit(1)).alias("n"))
+        keys = ["user_id", "event_date", "event_time", "host", "device_id"]
+        partial = combine_spread(batch, keys, F.count(F.lit(1)).alias("n"), day="event_date")
         land_batch(partial, batch_id, partials, "event_date")
 
     run_available(hits, process, f"{loc}/checkpoint")
