@@ -123,7 +123,8 @@ class WordIds:
     """Token ids of texts that are given as lists of words.
 
     `encode` maps new words to little-endian 32-bit ids. Their results are
-    kept for later texts; the store starts afresh beyond MOST_WORDS words.
+    kept for later texts. Beyond MOST_WORDS words the store keeps the half that
+    it met first, since frequent words come early.
     """
 
     MOST_WORDS = 250_000
@@ -133,9 +134,9 @@ class WordIds:
 
     def __call__(self, texts: list[list[str]]) -> pa.ListArray:
         if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
+            self.known = dict(itertools.islice(self.known.items(), self.MOST_WORDS // 2))
         known = self.known
-        new = list({w for words in texts for w in words if w not in known})
+        new = list(set().union(*texts).difference(known))
         known.update(zip(new, self.encode(new), strict=True))
         ids = [b"".join(map(known.__getitem__, words)) for words in texts]
         ends = np.cumsum([0, *map(len, ids)]) // 4

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.llm.texts import PLAIN, WordIds, plain_pattern, slices, table, tokenizer_file
 from tessera.operators.storage import new_location
@@ -67,18 +69,24 @@ def _encoder(content: str) -> Callable[[pa.Array], pa.ListArray]:
     """One encoder for all tasks of a Python worker, since they meet the same words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
+    # words are split already, and looking for places to split them takes a fifth of the time
+    of_words = Tokenizer.from_str(content)
+    of_words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    find = plain_pattern(SPLIT).findall
+    find, whole = plain_pattern(SPLIT).findall, []
 
     def split(text: str | None) -> list[str]:
         if not text:
             return []
-        whole = not PLAIN.fullmatch(text) or any(s in text for s in special)
-        return [text] if whole else find(text)
+        if PLAIN.fullmatch(text) and not any(s in text for s in special):
+            return find(text)
+        whole.append(text)
+        return [text]
 
     def encode(words: list[str]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(c.ids, "<i4").tobytes() for c in coded]
+        coder = tokenizer if whole else of_words
+        whole.clear()
+        return [array("i", c.ids).tobytes() for c in coder.encode_batch_fast(words, add_special_tokens=False)]
 
     ids = WordIds(encode)
     ids.MOST_WORDS = KEPT_WORDS
