@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.repeats import Reader, Tokens, repeated_spans
 from tessera.llm.rolling import BYTE_VALUES, Parts
-from tessera.llm.texts import in_slices, table
+from tessera.llm.texts import table
 
 WINDOW = 50
 #: Each window is anchored at the first of its strings of ANCHOR bytes with the least hash.
@@ -46,6 +47,23 @@ def anchors(text: bytes, size: int = WINDOW) -> Tokens:
     return Tokens(values, last, first + size, names[of[first]], of[first] + ANCHOR // 2)
 
 
+def remove_spans(text: bytes, spans: list[dict]) -> bytes:
+    """The bytes outside the spans."""
+    ends = [0, *(s["end"] for s in spans)]
+    starts = [*(s["start"] for s in spans), None]
+    return b"".join([text[a:b] for a, b in zip(ends, starts, strict=True)])
+
+
+def _readable(text: bytes, spans: list[dict]) -> str:
+    return remove_spans(text, spans).decode(errors="ignore")
+
+
+def _without(docs: DataFrame, size: int, rest_of: Callable[[bytes, list[dict]], bytes | str], kind: str) -> DataFrame:
+    found = repeated_spans(docs, Reader(lambda text: anchors(text, size), len, b""), size, rest_of, kind)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
+    return found.withColumns({"n_bytes": F.col("n_tokens"), "n_removed": removed}).drop("n_tokens")
+
+
 def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """`docs` with n_bytes, n_removed, spans and `kept`: the bytes outside repeated strings.
 
@@ -54,19 +72,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     binary, as is `text` here. Null and empty texts have no bytes. Existing
     columns of the new names are replaced.
     """
-    found = repeated_spans(docs, Reader(lambda text: anchors(text, size), len, b""), size)
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, gone in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            ends = [0, *(s["end"] for s in gone)]
-            starts = [*(s["start"] for s in gone), None]
-            out.append(b"".join([(text or b"")[a:b] for a, b in zip(ends, starts, strict=True)]))
-        return pa.array(out, pa.binary())
-
-    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
-    kept = F.arrow_udf(in_slices(cut), "binary")("text", "spans")
-    return found.withColumns({"n_bytes": F.col("n_tokens"), "n_removed": removed, "kept": kept}).drop("n_tokens")
+    return _without(docs, size, remove_spans, "binary")
 
 
 def without_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -75,17 +81,13 @@ def without_repeated_bytes(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     Parts of a character that a cut leaves go too, and so do documents of which
     nothing but white space is left.
     """
-    found = remove_repeated_bytes(docs, size)
+    found = _without(docs, size, _readable, "string")
     cut = F.col("n_removed") > 0
-    text = F.when(cut, F.arrow_udf(in_slices(_readable), "string")("kept")).otherwise(F.col("text").cast("string"))
+    text = F.when(cut, F.col("kept")).otherwise(F.col("text").cast("string"))
     left = found.withColumn("text", text).filter(~cut | F.col("text").rlike(r"\S"))
     return left.select([F.col(f"`{c}`") for c in docs.columns])
 
 
-def _readable(kept: pa.Array) -> pa.Array:
-    return pa.array([b.decode(errors="ignore") for b in kept.to_pylist()], pa.string())
-
-
 def document_byte_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many bytes repeat an earlier document, and a digest of the others."""
     return remove_repeated_bytes(table(spark, sf_dir, "documents").select("doc_id", "text")).select(

@@ -154,23 +154,28 @@ class _Windows:
         )
 
 
-def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
-    """`docs` with binary `text`, `n_tokens` and `spans`: the tokens inside repeated windows.
+def repeated_spans(
+    docs: DataFrame, read: Reader, size: int, rest_of: Callable[[bytes, list[dict]], bytes | str], kind: str
+) -> DataFrame:
+    """`docs` with binary `text`, `n_tokens`, `spans`: the tokens inside repeated windows, and `kept`.
+
+    `kept`, of type `kind` (binary or string), is what `rest_of` makes of a text and its spans.
+    It is made where the text is read, so that a task needs a single Python worker.
 
     A window is repeated if it also starts in a document with a smaller
     doc_id. Spans are half-open and in order. Null texts have no tokens; rows
     that share a doc_id are parts of one document. Rows without a doc_id are documents
-    of their own, after all others. Existing columns n_tokens and spans are replaced.
+    of their own, after all others. Existing columns n_tokens, spans and kept are replaced.
     """
     if not docs.filter(F.col("doc_id").isNull()).isEmpty():
         path = new_location(docs.sparkSession, "numbered")
         number = F.coalesce("doc_id", F.monotonically_increasing_id())
         place = F.struct(F.col("doc_id").isNull().alias("unnamed"), number.alias("number"))
         docs.withColumn("doc_id", place).write.parquet(path)
-        found = repeated_spans(docs.sparkSession.read.parquet(path), read, size)
+        found = repeated_spans(docs.sparkSession.read.parquet(path), read, size, rest_of, kind)
         return found.withColumn("doc_id", F.when(~F.col("doc_id.unnamed"), F.col("doc_id.number")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rest = docs.drop("doc_id", "text", "n_tokens", "spans")
+    rest = docs.drop("doc_id", "text", "n_tokens", "spans", "kept")
     others = F.struct(*[F.col(f"`{c}`") for c in rest.columns]) if rest.columns else F.lit(None).cast("int")
     plain = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     # every step reads all columns, so that the documents are shuffled once for all of them
@@ -206,6 +211,8 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
     def open_windows(w: _Windows, flags: pa.Array) -> tuple[np.ndarray, ...]:
         return w.undecided(flags)[1:]
 
+    kept_type = {"binary": pa.binary(), "string": pa.string()}[kind]
+
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _unpacked(batch):
@@ -214,10 +221,11 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
                 gone = w.holding(w.flagged(flags, _REPEATED))
                 at, doc, found = w.undecided(flags)
                 gone[at[np.isin(_within(found, doc), _listed(later))]] = True
-                counts = [read.count(text or b"") for text in part.column(1).to_pylist()]
+                texts, covered = [text or b"" for text in part.column(1).to_pylist()], w.covered(gone)
+                kept = [rest_of(text, s) for text, s in zip(texts, covered.to_pylist(), strict=True)]
+                made = pa.array(map(read.count, texts), pa.int64()), covered, pa.array(kept, kept_type)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array(counts, pa.int64()), w.covered(gone)],
-                    ["doc_id", "text", "others", "n_tokens", "spans"],
+                    [*part.columns[:3], *made], ["doc_id", "text", "others", "n_tokens", "spans", "kept"]
                 )
 
     def per_document(df: DataFrame, values: Column, name: str) -> DataFrame:
@@ -249,7 +257,7 @@ def repeated_spans(docs: DataFrame, read: Reader, size: int) -> DataFrame:
     first = F.min("doc_id").over(Window.partitionBy("key"))
     later = per_document(undecided.withColumn("first", first).filter("first < doc_id"), F.col("key"), "later")
     last = whole.join(flags, "doc_id", "left").join(later, "doc_id", "left")
-    added = T.StructType.fromDDL("n_tokens bigint, spans array<struct<start:int,end:int>>")
+    added = T.StructType.fromDDL(f"n_tokens bigint, spans array<struct<start:int,end:int>>, kept {kind}")
     found = last.mapInArrow(spans, T.StructType([*whole.schema.fields, *added.fields]))
     return found.select("doc_id", "text", *(["others.*"] if rest.columns else []), *added.names)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.repeats import Reader, Tokens, repeated_spans
 from tessera.llm.rolling import mix, word_bounds, word_hashes
-from tessera.llm.texts import in_slices, table
+from tessera.llm.texts import table
 
 WINDOW = 50
 #: Runs of up to RUN equal words become one symbol, then PAIRINGS rounds merge pairs. What a
@@ -109,19 +109,14 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     Null and empty texts have no words.
     """
     read = Reader(lambda text: symbols(text, size), lambda text: len(text.split()), b" ")
-    found = repeated_spans(docs.select("doc_id", "text"), read, size)
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-        return pa.array([remove_spans(t or b"", s) for t, s in pairs], pa.string())
-
+    found = repeated_spans(docs.select("doc_id", "text"), read, size, remove_spans, "string")
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
     return found.select(
         "doc_id",
         F.col("n_tokens").alias("n_words"),
         removed.alias("n_removed"),
         "spans",
-        F.arrow_udf(in_slices(cut), "string")("text", "spans").alias("kept"),
+        "kept",
     )
 
 

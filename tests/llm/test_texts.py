@@ -97,6 +97,18 @@ def test_repeated_bytes(docs, none):
     assert byte_repeats.without_repeated_bytes(none).count() == 0
 
 
+def test_texts_are_cut_by_one_python_worker(spark, docs):
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id int, text string")
+    for found in (
+        byte_repeats.remove_repeated_bytes(docs),
+        byte_repeats.without_repeated_bytes(docs),
+        word_repeats.remove_repeated_words(docs),
+        decontamination.remove_contamination(docs, items),
+    ):
+        last_stage = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+        assert last_stage.count("MapInArrow") + last_stage.count("ArrowEvalPython") == 1
+
+
 def test_every_window_of_words_holds_a_symbol():
     for vocabulary in (1, 2, 3, 400):
         tokens = word_repeats.symbols(_prose(2000, vocabulary).encode())
