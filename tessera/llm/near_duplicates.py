@@ -30,6 +30,8 @@ BANDS, BAND_ROWS = 24, 6
 #: Texts, and bytes of text, in a block of a large bucket. Two blocks are compared at a time.
 BLOCK, BLOCK_BYTES = 512, 4_000_000
 
+#: Bits that tell which texts are wanted, in groups of 64: at most 262,144 rows, however many texts there are.
+_SLOTS = 1 << 24
 #: Shingles that are counted at once when the texts of a block are compared.
 _COLUMNS = 2048
 
@@ -139,6 +141,21 @@ def _blocks(members: DataFrame) -> DataFrame:
     return met.filter("own != other").select("band", "key", *pair, "first", "group")
 
 
+def _wanted(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `texts` whose `first` is among `ids`, a single column, and few others.
+
+    A bitmap of fixed size tells them before a shuffle, so that a join moves little more than the texts it needs.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(_SLOTS))
+    place = ids.select(slot(ids.columns[0]).alias("slot"))
+    bits = place.groupBy(F.floor(F.col("slot") / 64).alias("part")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")
+    )
+    found = texts.withColumn("slot", slot("first")).withColumn("part", F.floor(F.col("slot") / 64))
+    found = found.join(F.broadcast(bits), "part").filter(F.getbit("bits", F.col("slot") % 64) == 1)
+    return found.select(*texts.columns)
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """`doc_id` and `group` for every document: the least doc_id that similar texts lead to.
 
@@ -170,10 +187,10 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     texts = docs.withColumnRenamed("doc_id", "first")
     ends = F.least("first", "leader").alias("u"), F.greatest("first", "leader").alias("v")
-    # once stored, few pairs are sent to the texts, and only the texts in pairs move
+    # stored, since they are read three times
     pairs = stored(buckets.filter("first != leader").select(*ends).distinct(), "pairs")
-    others = texts.toDF("v", "b").join(pairs.select("v"), "v", "left_semi")
-    compared = pairs.join(texts.toDF("u", "a"), "u").join(others, "v")
+    first, second = (_wanted(texts, pairs.select(c)).toDF(c, name) for c, name in (("u", "a"), ("v", "b")))
+    compared = pairs.join(first, "u").join(second, "v")
     similar = F.arrow_udf(_similar, "double")("a", "b")
     links = stored(compared.filter(similar >= least).select("u", "v"), "links")
 
@@ -185,7 +202,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         F.struct(of_leader).alias("leader"), F.min("group").alias("a"), F.max("group").alias("b")
     )
     open_buckets = grouped.drop("leader").join(several.filter("a < b").drop("a", "b"), ["band", "key"])
-    blocks = stored(_blocks(open_buckets), "blocks").join(texts, "first")
+    blocks = stored(_blocks(open_buckets), "blocks")
+    blocks = blocks.join(_wanted(texts, blocks.select("first")), "first")
     rest = blocks.groupBy("band", "key", "low", "high").applyInArrow(_links(least), "u bigint, v bigint")
     groups = components(links.union(stored(rest, "rest")))
 

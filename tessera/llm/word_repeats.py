@@ -13,7 +13,6 @@ that few symbols stand for all windows. Shared anchors reveal the repeats.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

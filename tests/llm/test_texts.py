@@ -346,3 +346,11 @@ def test_urls_that_repeat_leave_room_for_others(spark, monkeypatch):
 def test_words_split_as_white_space():
     text = "a\x0bb c\x1cd\te\xa0f"
     assert word_repeats.remove_spans(text.encode(), []).split(" ") == re.split(r"[\x20\x09-\x0D]+", text)
+
+
+def test_few_texts_move_to_be_compared(spark):
+    texts = spark.range(20_000).selectExpr("id AS first", "string(id) AS text")
+    wanted = spark.range(0, 20_000, 400).toDF("u")
+    found = near_duplicates._wanted(texts, wanted)
+    assert found.join(wanted, F.col("first") == F.col("u")).count() == 50 and found.count() < 60
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
