@@ -145,6 +145,7 @@ def _wanted(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `texts` whose `first` is among `ids`, a single column, and few others.
 
     A bitmap of fixed size tells them before a shuffle, so that a join moves little more than the texts it needs.
+    Equal rows count as one.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(_SLOTS))
     place = ids.select(slot(ids.columns[0]).alias("slot"))
@@ -153,7 +154,7 @@ def _wanted(texts: DataFrame, ids: DataFrame) -> DataFrame:
     )
     found = texts.withColumn("slot", slot("first")).withColumn("part", F.floor(F.col("slot") / 64))
     found = found.join(F.broadcast(bits), "part").filter(F.getbit("bits", F.col("slot") % 64) == 1)
-    return found.select(*texts.columns)
+    return found.select(*texts.columns).distinct()
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -219,17 +220,15 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     one all stay, and so do those without any, unless they are copies. Rows with a
     null text are copies only if they share a doc_id.
     """
-    path = new_location(docs.sparkSession, "numbered")
-    # stored, since a second reading may number the rows in another way
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "group")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5(F.col("text").cast("binary")), "_row")
-    places = rows.select("_row", "doc_id", F.col("text").isNull().alias("blank"), order.alias("order"))
-    by_id = F.col("blank") & F.col("doc_id").isNotNull()
-    same = F.when(by_id, F.col("doc_id")).otherwise(F.col("group")).alias("same")
-    least = places.join(groups, "_row").groupBy(by_id, same).agg(F.min("order").alias("least"))
-    return rows.join(least.select("least._row"), "_row", "left_semi").drop("_row")
+    text = F.col("text").cast("binary")
+    empty = F.col("doc_id").isNull() & F.col("text").isNull()
+    # a hash of both names a row and its copies, so that no numbered copy of the documents has to be stored
+    rows = docs.filter(~empty).withColumn("_row", F.xxhash64("doc_id", text))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).distinct().toDF("_row", "group")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5(text), "_row")
+    least = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("group").agg(F.min("order").alias("least"))
+    kept = rows.join(least.select("least._row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return kept.union(docs.filter(empty))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

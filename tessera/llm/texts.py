@@ -58,12 +58,16 @@ def append_columns(
 
 
 def slices(batch: pa.RecordBatch, at: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """`batch` in parts of about `size` bytes of its column `at`."""
+    """`batch` in parts of about `size` bytes of its column `at`.
+
+    What Arrow no longer uses goes back to the system afterwards, since Python workers outlive their tasks.
+    """
     ends = np.cumsum(_sizes(batch.column(at))) // size
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
     for a, b in itertools.pairwise(cuts):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def in_slices(compute: Callable[..., pa.Array]) -> Callable[..., pa.Array]:

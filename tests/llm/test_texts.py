@@ -241,6 +241,14 @@ def test_one_of_each_group_keeps_texts_whatever_their_id(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
 
 
+def test_one_of_each_group_stores_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "new_location", lambda _, name: f"{tmp_path}/{name}")
+    rows = [(i, random.Random(i).randbytes(20_000).hex()) for i in range(50)]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert kept.count() == 50
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 500_000
+
+
 def test_repeats_in_rows_without_an_id(spark):
     a, b = _prose(80), _prose(80)
     rows = spark.createDataFrame([(None, a), (7, a), (None, b), (None, b)], "doc_id bigint, text string")
